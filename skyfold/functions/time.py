@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 MIN_EPOCH_SECONDS = -62135596800  # 0001-01-01 00:00:00
 MAX_EPOCH_SECONDS = 253402300799  # 9999-12-31 23:59:59
 MAX_OFFSET_SECONDS = 64800  # +/- 18 hours
@@ -19,13 +18,17 @@ RUN_ID_SHAPE = r"^\d{8}T\d{9}$"
 RUN_ID_FORMAT = "yyyyMMdd'T'HHmmssSSS"
 
 
+def epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def in_time_range(seconds: Column) -> Column:
     return seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
 
 
 def seconds_to_ntz(seconds: Column) -> Column:
     """Epoch seconds (already shifted to wall clock) as TIMESTAMP_NTZ."""
-    return F.when(in_time_range(seconds), F.timestamp_add("SECOND", seconds, EPOCH_NTZ))
+    return F.when(in_time_range(seconds), F.timestamp_add("SECOND", seconds, epoch_ntz()))
 
 
 def epoch_to_local(epoch_seconds: Column, offset_seconds: Column) -> Column:
@@ -50,11 +53,11 @@ def utc_text_to_ntz(text: Column) -> Column:
 
 def ntz_seconds(ts: Column) -> Column:
     """Seconds since the epoch of a TIMESTAMP_NTZ read as UTC."""
-    return F.timestamp_diff("SECOND", EPOCH_NTZ, ts)
+    return F.timestamp_diff("SECOND", epoch_ntz(), ts)
 
 
 def ntz_micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", EPOCH_NTZ, ts)
+    return F.timestamp_diff("MICROSECOND", epoch_ntz(), ts)
 
 
 def run_id_micros(run_id: Column) -> Column:

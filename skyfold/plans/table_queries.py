@@ -256,3 +256,17 @@ def reject_rate_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.reject_summary(extract.rejects(read_table(spark, tables_dir, "responses")))
+
+
+def next_day_temperature_model(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    from skyfold.operators import models
+
+    return models.next_day_temperature_model(
+        read_table(spark, tables_dir, "observation_facts"), read_table(spark, tables_dir, "forecast_facts"), as_of
+    )
+
+
+def city_climate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from skyfold.operators import models
+
+    return models.city_climate_clusters(read_table(spark, tables_dir, "observation_facts"))
