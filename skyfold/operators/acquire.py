@@ -186,3 +186,50 @@ def unknown_request_keys(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     return matched.select(
         "position", "city_key", F.when(F.col("n") == 1, F.col("cand")).alias("suggestion")
     )
+
+
+# Reference SQL (DuckDB) for request planning and response bookkeeping.
+CITY_LOOKUP_SQL = """
+SELECT r.position, r.city_key, c.city_id, c.city_id IS NOT NULL AS known
+FROM city_requests r LEFT JOIN city_ids c ON r.city_key = c.city_key
+"""
+
+FORECAST_REQUESTS_SQL = """
+SELECT r.position, c.city_id FROM city_requests r JOIN city_ids c ON r.city_key = c.city_key
+"""
+
+OBSERVATION_REQUESTS_SQL = """
+WITH k AS (SELECT r.position, c.city_id, row_number() OVER (ORDER BY r.position) - 1 AS i
+           FROM city_requests r JOIN city_ids c ON r.city_key = c.city_key)
+SELECT (i // 20)::BIGINT AS batch_no, string_agg(city_id::VARCHAR, ',' ORDER BY position) AS ids,
+       count(*)::INT AS n_ids
+FROM k GROUP BY i // 20
+"""
+
+STATUS_SPLIT_SQL = """
+SELECT request_id, feed, coalesce(status = 200, false) AS ok FROM responses
+"""
+
+FAILURES_BY_STATUS_SQL = """
+SELECT feed, status, count(*) AS n, list(request_id ORDER BY request_id) AS request_ids
+FROM responses WHERE status IS DISTINCT FROM 200 GROUP BY feed, status
+"""
+
+DUPLICATE_RESPONSES_SQL = """
+SELECT feed, url, body, count(*) AS copies, list(request_id ORDER BY request_id) AS request_ids
+FROM responses WHERE status = 200 AND body IS NOT NULL GROUP BY feed, url, body HAVING count(*) >= 2
+"""
+
+LATE_LANDED_RESPONSES_SQL = """
+WITH p AS (SELECT request_id, feed, fetched_at,
+                  max(epoch_us(fetched_at)) OVER (ORDER BY request_id ROWS BETWEEN UNBOUNDED PRECEDING
+                                                  AND 1 PRECEDING) - epoch_us(fetched_at) AS lag_us
+           FROM responses)
+SELECT request_id, feed, fetched_at, (lag_us // 1000000)::BIGINT AS lag_seconds
+FROM p WHERE lag_us > 86400000000
+"""
+
+CATALOG_ALIAS_IDS_SQL = """
+SELECT city_id, count(*) AS n_keys, list(city_key ORDER BY city_key) AS keys
+FROM city_ids GROUP BY city_id HAVING count(*) >= 2
+"""

@@ -210,3 +210,73 @@ def smoothed_daily_temperature(
 
     folded = series.select("city_id", F.explode(F.aggregate("series", empty, step)).alias("x"))
     return folded.select("city_id", "x.date", "x.daily_mean", "x.smoothed")
+
+
+# Reference SQL (DuckDB) for the exact queries of this module.
+_CITY_DAILY = """(SELECT city_id, date, avg(temp)::DOUBLE AS daily_mean FROM observation_facts
+      WHERE date < current_date GROUP BY ALL HAVING count(temp) > 0)"""
+
+TEMPERATURE_ANOMALY_SQL = f"""
+SELECT city_id, date, daily_mean, avg(daily_mean) OVER (PARTITION BY city_id) AS city_mean,
+       daily_mean - avg(daily_mean) OVER (PARTITION BY city_id) AS anomaly
+FROM {_CITY_DAILY} d
+"""
+
+DEGREE_DAYS_SQL = f"""
+SELECT city_id, date_trunc('month', date)::TIMESTAMP AS month,
+       sum(greatest(0, 18 - daily_mean)) AS hdd, sum(greatest(0, daily_mean - 18)) AS cdd,
+       count(*) AS n_days
+FROM {_CITY_DAILY} d GROUP BY ALL
+"""
+
+DAYLIGHT_LENGTH_SQL = """
+SELECT city_id, date, avg(epoch(sunset) - epoch(sunrise)) / 60.0 AS daylight_minutes
+FROM observation_facts WHERE sunrise IS NOT NULL AND sunset IS NOT NULL GROUP BY ALL
+"""
+
+WIND_ROSE_SQL = """
+WITH r AS (SELECT city_id,
+                  floor(((wind_deg + 22.5) % 360 + 360) % 360 / 45)::INT AS sector,
+                  (CASE WHEN wind_speed < 2 THEN 0 WHEN wind_speed < 5 THEN 1
+                        WHEN wind_speed < 10 THEN 2 ELSE 3 END)::INT AS band
+           FROM observation_facts WHERE wind_speed IS NOT NULL AND wind_deg IS NOT NULL)
+SELECT city_id, sector, band, count(*) AS n,
+       count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY city_id) AS share
+FROM r GROUP BY city_id, sector, band
+"""
+
+CITY_TEMPERATURE_RECORDS_SQL = """
+WITH x AS (SELECT city_id, max(temp) AS hi, min(temp) AS lo FROM observation_facts
+           WHERE temp IS NOT NULL GROUP BY city_id)
+SELECT x.city_id, x.hi AS record_high,
+       (SELECT min(date_time) FROM observation_facts o WHERE o.city_id = x.city_id AND o.temp = x.hi) AS high_at,
+       x.lo AS record_low,
+       (SELECT min(date_time) FROM observation_facts o WHERE o.city_id = x.city_id AND o.temp = x.lo) AS low_at
+FROM x
+"""
+
+TEMPERATURE_OUTLIERS_SQL = """
+WITH s AS (SELECT city_id, avg(temp::DOUBLE) AS mu, stddev_pop(temp::DOUBLE) AS sigma
+           FROM observation_facts WHERE temp IS NOT NULL GROUP BY city_id)
+SELECT o.city_id, o.date_time, o.temp, (o.temp::DOUBLE - s.mu) / s.sigma AS z
+FROM observation_facts o JOIN s USING (city_id)
+WHERE o.temp IS NOT NULL AND s.sigma > 0 AND abs(o.temp::DOUBLE - s.mu) > 4 * s.sigma
+"""
+
+WARM_SPELL_RUNS_SQL = """
+WITH d AS (SELECT city_id, date, max(temp) AS mx FROM observation_facts
+           WHERE date < current_date GROUP BY ALL HAVING max(temp) >= 25),
+g AS (SELECT *, date_diff('day', DATE '1970-01-01', date::DATE)
+                 - row_number() OVER (PARTITION BY city_id ORDER BY date) AS grp FROM d)
+SELECT city_id, min(date) AS first_day, max(date) AS last_day, count(*)::INT AS days, max(mx) AS peak
+FROM g GROUP BY city_id, grp HAVING count(*) >= 3
+"""
+
+SMOOTHED_DAILY_TEMPERATURE_SQL = f"""
+WITH RECURSIVE d AS (SELECT *, row_number() OVER (PARTITION BY city_id ORDER BY date) AS k FROM {_CITY_DAILY} x),
+s AS (SELECT city_id, date, daily_mean, daily_mean AS smoothed, k FROM d WHERE k = 1
+      UNION ALL
+      SELECT d.city_id, d.date, d.daily_mean, 0.3 * d.daily_mean + 0.7 * s.smoothed, d.k
+      FROM d JOIN s ON d.city_id = s.city_id AND d.k = s.k + 1)
+SELECT city_id, date, daily_mean, smoothed FROM s
+"""

@@ -170,3 +170,45 @@ def asof_forecast_pairs(
         F.col("b.run_id").alias("run_id"),
         F.col("b.forecast").alias("forecast"),
     )
+
+
+# Reference SQL (DuckDB) for this module's queries.
+FORECAST_REVISIONS_SQL = """
+SELECT city_id, forecast_date_time, count(DISTINCT run_id) AS n_runs, min(temp) AS min_temp,
+       max(temp) AS max_temp, max(temp) - min(temp) AS spread
+FROM forecast_facts GROUP BY city_id, forecast_date_time
+"""
+
+FORECAST_BIAS_MODEL_SQL = """
+WITH o AS (SELECT city_id, date, avg(temp)::DOUBLE AS y FROM observation_facts
+           WHERE date < current_date GROUP BY ALL HAVING count(temp) > 0),
+f AS (SELECT city_id, forecast_date AS date, avg(temp)::DOUBLE AS x FROM forecast_facts
+      WHERE forecast_date < current_date GROUP BY ALL HAVING count(temp) > 0),
+p AS (SELECT * FROM o JOIN f USING (city_id, date))
+SELECT city_id, avg(y) - regr_slope(y, x) * avg(x) AS intercept, regr_slope(y, x) AS slope, count(*) AS n_days
+FROM p GROUP BY city_id HAVING count(*) >= 3 AND var_pop(x) > 0
+"""
+
+FORECAST_SKILL_VS_PERSISTENCE_SQL = """
+WITH o AS (SELECT city_id, date, avg(temp)::DOUBLE AS m FROM observation_facts
+           WHERE date < current_date GROUP BY ALL HAVING count(temp) > 0),
+f AS (SELECT city_id, forecast_date AS date, avg(temp)::DOUBLE AS m FROM forecast_facts
+      WHERE forecast_date < current_date GROUP BY ALL HAVING count(temp) > 0),
+d AS (SELECT o.city_id, abs(f.m - o.m) AS ef, abs(p.m - o.m) AS ep
+      FROM o JOIN o p ON p.city_id = o.city_id AND p.date = o.date - INTERVAL 1 DAY
+      JOIN f ON f.city_id = o.city_id AND f.date = o.date)
+SELECT city_id, count(*) AS n_days, avg(ef) AS mae_forecast, avg(ep) AS mae_persistence,
+       CASE WHEN avg(ep) = 0 THEN NULL ELSE 1 - avg(ef) / avg(ep) END AS skill
+FROM d GROUP BY city_id
+"""
+
+FORECAST_LEAD_TIME_ERROR_SQL = """
+WITH o AS (SELECT gen_city_id, date, avg(temp)::DOUBLE AS m FROM observation_facts
+           WHERE date < current_date GROUP BY ALL HAVING count(temp) > 0),
+f AS (SELECT gen_city_id, forecast_date AS date, temp,
+             floor(((epoch_us(forecast_date_time) - timezone::BIGINT * 1000000)
+                    - epoch_us(strptime(run_id, '%Y%m%dT%H%M%S%g'))) / 86400000000)::INT AS lead_day
+      FROM forecast_facts WHERE temp IS NOT NULL AND forecast_date < current_date)
+SELECT lead_day, count(*) AS n, avg(abs(temp::DOUBLE - m)) AS mean_abs_error
+FROM f JOIN o USING (gen_city_id, date) WHERE lead_day >= 0 GROUP BY lead_day
+"""

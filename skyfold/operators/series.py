@@ -98,3 +98,13 @@ def hourly_interpolated_temperature(observations: DataFrame) -> DataFrame:
         F.col("v") + (F.col("next_value") - F.col("v")) * frac
     )
     return exploded.select("city_id", seconds_to_ntz(F.col("h")).alias("hour"), temp.alias("temp"))
+
+
+# Reference SQL (DuckDB) for the gap report.
+OBSERVATION_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT city_id, date_time FROM observation_facts),
+p AS (SELECT city_id, date_time AS gap_start,
+             lead(date_time) OVER (PARTITION BY city_id ORDER BY date_time) AS gap_end FROM t)
+SELECT city_id, gap_start, gap_end, (epoch(gap_end) - epoch(gap_start)) / 3600.0 AS gap_hours
+FROM p WHERE epoch(gap_end) - epoch(gap_start) > 21600
+"""
