@@ -13,11 +13,10 @@ def _norm(v):
         return None
     if isinstance(v, bool):
         return v
-    if isinstance(v, (Decimal, float, int)):
-        f = float(v)
-        if math.isnan(f):
-            return "nan"
-        return float(f"{f:.9g}") if f != 0 else 0.0
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else v
+    if isinstance(v, (Decimal, int)):
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -30,9 +29,34 @@ def rows(values) -> collections.Counter:
     return collections.Counter(tuple(_norm(x) for x in r) for r in values)
 
 
+def _key(row):
+    return tuple(None if isinstance(x, float) else x for x in row)
+
+
+def _close(a, b) -> bool:
+    return all(
+        x == y or (isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9))
+        for x, y in zip(a, b)
+    )
+
+
 def assert_same(actual, expected, label: str = "") -> None:
+    """Equal as multisets; floats match within a relative 1e-9."""
     a, e = rows(actual), rows(expected)
     only_a, only_e = a - e, e - a
+    groups = collections.defaultdict(lambda: ([], []))
+    for r, n in only_a.items():
+        groups[_key(r)][0].extend([r] * n)
+    for r, n in only_e.items():
+        groups[_key(r)][1].extend([r] * n)
+    only_a, only_e = collections.Counter(), collections.Counter()
+    for ra, re_ in groups.values():
+        ra.sort(key=repr)
+        re_.sort(key=repr)
+        if len(ra) == len(re_) and all(_close(x, y) for x, y in zip(ra, re_)):
+            continue
+        only_a.update(ra)
+        only_e.update(re_)
     if only_a or only_e:
         msg = [f"{label}: {sum(only_a.values())} rows only in result, {sum(only_e.values())} only expected"]
         msg += [f"  result:   {r}" for r in list(only_a)[:3]]
