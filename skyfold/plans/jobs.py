@@ -168,6 +168,11 @@ def ingest_new_responses(
     return spark.read.parquet(facts)
 
 
+def read_increments(spark: SparkSession, state_root: str) -> DataFrame:
+    """Every committed increment's rows (without the increment folder)."""
+    return spark.read.parquet(f"{state_root.rstrip('/')}/facts").drop("increment")
+
+
 def new_responses_ingest(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
     """Next increment of the observation extract for a state folder (fresh: everything)."""
     from skyfold.sources.tables import responses

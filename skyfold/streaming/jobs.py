@@ -102,7 +102,8 @@ def stream_extract(
 
 
 def read_stream_output(spark: SparkSession, out_root: str, part: str = "facts") -> DataFrame:
-    return spark.read.parquet(f"{out_root.rstrip('/')}/{part}")
+    """All committed batches of a stream's facts or rejects (without the batch folder)."""
+    return spark.read.parquet(f"{out_root.rstrip('/')}/{part}").drop("batch")
 
 
 # Incrementally kept reports ----------------------------------------------------
