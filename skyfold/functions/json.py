@@ -27,8 +27,8 @@ def wrap_body(body: Column) -> Column:
 def unwrap_body(wrapped: Column) -> tuple[Column, Column]:
     """``(parsed, value)`` from :func:`wrap_body`'s result."""
     parsed = F.coalesce(
-        (F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2)
-        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit("\u0001end-of-body")),
+        (F.try_variant_get(wrapped, "$[1]", "string") == F.lit("\u0001end-of-body"))
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull(),
         F.lit(False),
     )
     return parsed, F.when(parsed, F.try_variant_get(wrapped, "$[0]", "variant"))
@@ -69,7 +69,9 @@ def is_number(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(vtype(v).startswith("OBJECT<"), F.lit(False))
+    # Casting to an empty struct succeeds exactly for objects, without
+    # building the schema text of the whole object.
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def as_decimal(v: Column, precision: int = 18, scale: int = 6) -> Column:

@@ -23,6 +23,32 @@ from skyfold.functions import json as J
 from skyfold.schemas import FORECAST_NAMES, OBSERVATION_NAMES
 
 KEPT = "kept"
+_COLUMN_CACHE: dict = {}
+
+
+def _feed_columns(feed: str):
+    """(paths, conversion, typed columns) of a feed, built once per Spark context.
+
+    Columns refer to the staged field columns by name, so one set serves
+    every DataFrame; building them anew costs hundreds of JVM calls.
+    """
+    from pyspark import SparkContext
+
+    key = (feed, id(SparkContext._active_spark_context))
+    if key not in _COLUMN_CACHE:
+        get = _field_getter()
+        if feed == ingest.OBSERVATION_FEED:
+            paths = violation_paths(broken_rules(OBSERVATION_RULES, get))
+            cols, conversion = observation_columns(get)
+        else:
+            rule_paths = violation_paths(broken_rules(FORECAST_RULES, get))
+            # Without a city object the slot cannot pass, whatever keys it carries.
+            paths = F.when(
+                F.col("city").isNull() & (F.size(rule_paths) == 0), F.array(F.lit("city"))
+            ).otherwise(rule_paths)
+            cols, conversion = forecast_columns(get)
+        _COLUMN_CACHE[key] = (paths, conversion, cols)
+    return _COLUMN_CACHE[key]
 
 
 def _field_getter():
@@ -52,9 +78,7 @@ def checked_observations(responses: DataFrame) -> DataFrame:
     )
     record = F.col("record")
     get = _field_getter()
-
-    paths = violation_paths(broken_rules(OBSERVATION_RULES, get))
-    cols, conversion = observation_columns(get)
+    paths, conversion, cols = _feed_columns(ingest.OBSERVATION_FEED)
     return recs.select(
         F.lit(ingest.OBSERVATION_FEED).alias("feed"),
         "request_id",
@@ -82,14 +106,7 @@ def checked_forecasts(responses: DataFrame) -> DataFrame:
         lambda c, s: [ingest.merged_field(c, s, t).alias(f"f_{t}") for t in tops],
     )
     city, slot = F.col("city"), F.col("slot")
-    get = _field_getter()
-
-    rule_paths = violation_paths(broken_rules(FORECAST_RULES, get))
-    # Without a city object the slot cannot pass, whatever keys it carries.
-    paths = F.when(city.isNull() & (F.size(rule_paths) == 0), F.array(F.lit("city"))).otherwise(
-        rule_paths
-    )
-    cols, conversion = forecast_columns(get)
+    paths, conversion, cols = _feed_columns(ingest.FORECAST_FEED)
     payload = F.to_json(F.struct(city.alias("city"), slot.alias("slot")))
     return recs.select(
         F.lit(ingest.FORECAST_FEED).alias("feed"),

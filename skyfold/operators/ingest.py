@@ -37,6 +37,19 @@ def ok_responses(responses: DataFrame, feed: str | None = None) -> DataFrame:
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    Parsing is the costly step, and a small landed table stored as one file
+    would otherwise be parsed by a single task.  Large inputs already arrive
+    in many splits and are left as they are, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_parsed(responses: DataFrame) -> DataFrame:
     """Add ``parsed`` (body is one complete JSON text) and ``value`` (Variant).
 
@@ -45,7 +58,7 @@ def with_parsed(responses: DataFrame) -> DataFrame:
     body is parsed a single time.
     """
     wrapped = J.wrap_body(F.col("body"))
-    staged = responses.withColumn("__wrapped", wrapped)
+    staged = spread(responses).withColumn("__wrapped", wrapped)
     parsed, value = J.unwrap_body(F.col("__wrapped"))
     return staged.withColumn("parsed", parsed).withColumn("value", value).drop("__wrapped")
 
