@@ -113,18 +113,25 @@ def asof_forecast_pairs(
 ) -> DataFrame:
     """Pair each observation with the forecast known beforehand for the slot before it.
 
-    The slot is the city's greatest forecast time in ``[t - window, t]``.  An
-    interval join is an equi-join on ``(city_id, bucket)`` where buckets are
-    ``window`` wide: an observation probes its own bucket and the previous
-    one, so candidates stay bounded and no pairs are enumerated.  The result
-    depends only on ``(city_id, date_time, timezone)``, so it is computed once
-    per distinct key and joined back to keep repeated observations.
+    Two as-of steps, neither of which enumerates pairs:
+
+    1. The slot is the city's greatest forecast time in ``[t - window, t]``:
+       an equi-join on ``(city_id, bucket)`` with ``window``-wide buckets, an
+       observation probing its own bucket and the previous one, against the
+       distinct slot times (a handful per bucket).
+    2. The run is the latest one started before the observation: observations
+       and the slot's forecast rows share one window partition per
+       ``(city_id, slot)``, ordered by instant, and each observation takes the
+       last forecast row before it.
+
+    The result depends only on ``(city_id, date_time, timezone, temp)``, so
+    it is computed once per distinct key and repeated for repeated rows.
     """
-    obs = observations.where(F.col("temp").isNotNull()).select(
-        "city_id", "date_time", "timezone", "temp"
-    )
-    keys = obs.select("city_id", "date_time", "timezone").distinct().withColumn(
-        "o_s", ntz_seconds(F.col("date_time"))
+    keys = (
+        observations.where(F.col("temp").isNotNull())
+        .groupBy("city_id", "date_time", "timezone", "temp")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn("o_s", ntz_seconds(F.col("date_time")))
     )
     probes = keys.withColumn(
         "bucket",
@@ -141,35 +148,51 @@ def asof_forecast_pairs(
         .withColumn("s_s", ntz_seconds(F.col("slot")))
         .withColumn("bucket", F.floor(F.col("s_s") / window_seconds))
     )
-    key_cols = ["city_id", "date_time", "timezone"]
+    key_cols = ["city_id", "date_time", "timezone", "temp", "copies"]
     chosen = (
         probes.join(slots, ["city_id", "bucket"])
         .where(F.col("s_s").between(F.col("o_s") - window_seconds, F.col("o_s")))
         .groupBy(*key_cols)
         .agg(F.max("slot").alias("slot"))
     )
-    runs = forecasts.select(
+    obs_side = chosen.select(
+        "city_id", "slot",
+        local_instant_micros(F.col("date_time"), F.col("timezone")).alias("at"),
+        F.lit(1).alias("is_obs"),
+        *[F.col(c) for c in key_cols if c != "city_id"],
+        F.lit(None).cast("struct<run_id:string,forecast:decimal(18,6)>").alias("run"),
+    )
+    run_side = forecasts.select(
         "city_id",
         F.col("forecast_date_time").alias("slot"),
-        "run_id",
-        F.col("temp").alias("forecast"),
-        run_id_micros(F.col("run_id")).alias("run_us"),
-    )
-    obs_us = local_instant_micros(F.col("date_time"), F.col("timezone"))
-    best = (
-        chosen.join(runs, ["city_id", "slot"])
-        .where(F.col("run_us") < obs_us)
-        .groupBy(*key_cols, "slot")
-        .agg(F.max_by(F.struct("run_id", "forecast"), F.col("run_id")).alias("b"))
-    )
-    return obs.join(best, key_cols).select(
+        run_id_micros(F.col("run_id")).alias("at"),
+        F.lit(0).alias("is_obs"),
+        F.lit(None).cast("timestamp_ntz").alias("date_time"),
+        F.lit(None).cast("int").alias("timezone"),
+        F.lit(None).cast("decimal(18,6)").alias("temp"),
+        F.lit(None).cast("long").alias("copies"),
+        F.struct("run_id", F.col("temp").alias("forecast")).alias("run"),
+    )
+    # At equal instants the observation sorts first: a run must start strictly before it.
+    w = (
+        Window.partitionBy("city_id", "slot")
+        .orderBy(F.col("at"), F.col("is_obs").desc(), F.col("run.run_id"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    paired = (
+        obs_side.unionByName(run_side)
+        .withColumn("known", F.last("run", ignorenulls=True).over(w))
+        .where((F.col("is_obs") == 1) & F.col("known").isNotNull())
+    )
+    return paired.select(
         "city_id",
         "date_time",
         F.col("temp").alias("observed"),
         "slot",
-        F.col("b.run_id").alias("run_id"),
-        F.col("b.forecast").alias("forecast"),
-    )
+        F.col("known.run_id").alias("run_id"),
+        F.col("known.forecast").alias("forecast"),
+        F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy"),
+    ).drop("_copy")
 
 
 # Reference SQL (DuckDB) for this module's queries.
