@@ -62,6 +62,11 @@ def _field_getter():
     return get
 
 
+def _payload(paths, conversion, text):
+    """The record as JSON, rendered only for records that are set aside."""
+    return F.when((F.size(paths) > 0) | (F.size(conversion) > 0), text)
+
+
 def _outcome(paths, conversion):
     return (
         F.when(F.size(paths) > 0, F.lit("validation"))
@@ -86,7 +91,7 @@ def checked_observations(responses: DataFrame) -> DataFrame:
         paths.alias("paths"),
         conversion.alias("conversion"),
         _outcome(paths, conversion).alias("outcome"),
-        F.to_json(record).alias("payload"),
+        _payload(paths, conversion, F.to_json(record)).alias("payload"),
         _record_city(get("id")).alias("record_city_id"),
         *cols,
     )
@@ -107,7 +112,7 @@ def checked_forecasts(responses: DataFrame) -> DataFrame:
     )
     city, slot = F.col("city"), F.col("slot")
     paths, conversion, cols = _feed_columns(ingest.FORECAST_FEED)
-    payload = F.to_json(F.struct(city.alias("city"), slot.alias("slot")))
+    payload = _payload(paths, conversion, F.to_json(F.struct(city.alias("city"), slot.alias("slot"))))
     return recs.select(
         F.lit(ingest.FORECAST_FEED).alias("feed"),
         "request_id",

@@ -75,3 +75,9 @@ def fetch_responses(
 
     spread = requests.repartition(partitions) if partitions else requests
     return spread.mapInPandas(run, RESPONSE_SCHEMA)
+
+
+def fetch_and_land(spark, requests: DataFrame, transport, path: str, **options) -> DataFrame:
+    """Fetch once and write the responses to ``path``; later reads never refetch."""
+    fetch_responses(requests, transport, **options).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
