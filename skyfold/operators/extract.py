@@ -184,11 +184,11 @@ def response_rejects(responses: DataFrame, feed: str | None = None) -> DataFrame
 
 
 def rejects(responses: DataFrame) -> DataFrame:
-    """Every failure of both extracts in one table."""
+    """Every failure of both extracts in one table, from a single parse per body."""
     return (
-        response_rejects(responses)
-        .unionByName(record_rejects(checked_observations(responses)))
-        .unionByName(record_rejects(checked_forecasts(responses)))
+        checked_all(responses)
+        .where(F.col("outcome") != KEPT)
+        .select("feed", "request_id", "pos", F.col("outcome").alias("stage"), "reasons", "payload")
     )
 
 
@@ -221,22 +221,16 @@ def violation_reasons(responses: DataFrame) -> DataFrame:
 def extract_counts(responses: DataFrame) -> DataFrame:
     """Per feed: responses, ok ones, unparsed ones, records, kept and rejected."""
     ok = ingest.is_ok(F.col("status"))
-    parsed, value = J.parse_strict(F.col("body"))
-    n_rec = F.when(ok & parsed, F.coalesce(F.array_size(ingest.record_list(value)), F.lit(0)))
     per_response = responses.groupBy("feed").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count(F.when(ok, 1)).alias("ok"),
-        F.count(F.when(ok & ~parsed, 1)).alias("unparsed"),
-        F.coalesce(F.sum(n_rec), F.lit(0)).cast("long").alias("records"),
     )
-    kept = (
-        checked_observations(responses)
-        .select("feed", "outcome")
-        .unionByName(checked_forecasts(responses).select("feed", "outcome"))
-        .groupBy("feed")
-        .agg(F.count(F.when(F.col("outcome") == KEPT, 1)).alias("kept"))
+    per_record = checked_all(responses).groupBy("feed").agg(
+        F.count(F.when(F.col("outcome") == "parse", 1)).alias("unparsed"),
+        F.count(F.when(F.col("pos").isNotNull(), 1)).alias("records"),
+        F.count(F.when(F.col("outcome") == KEPT, 1)).alias("kept"),
     )
-    out = per_response.join(kept, "feed", "left").fillna(0, ["kept"])
+    out = per_response.join(per_record, "feed", "left").fillna(0, ["unparsed", "records", "kept"])
     return out.select(
         "feed", "responses", "ok", "unparsed", "records", "kept",
         (F.col("records") - F.col("kept")).alias("rejected"),
@@ -272,3 +266,64 @@ def reject_rate_by_city(responses: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("outcome") != KEPT, 1)).alias("rejected"),
     ).withColumn("rate", F.col("rejected") / F.col("records"))
+
+
+def checked_all(responses: DataFrame) -> DataFrame:
+    """Both feeds in one pass over the responses: one parse per body.
+
+    A failed or unparseable response yields one row (``pos`` null, stage
+    ``http`` or ``parse``); a parsed 200 response yields one row per record,
+    judged by its own feed's rules.  Columns: ``feed, request_id, pos,
+    outcome, reasons, payload``.
+    """
+    df = ingest.with_parsed(responses)
+    ok = ingest.is_ok(F.col("status"))
+    feed = F.col("feed")
+    city = F.when((feed == ingest.FORECAST_FEED) & J.is_object(J.get(F.col("value"), "city")), J.get(F.col("value"), "city"))
+    staged = df.select("request_id", "feed", "status", "body", "error", ok.alias("ok"), "parsed", city.alias("city"),
+                       ingest.record_list(F.col("value")).alias("records"))
+    tops = sorted({r.path for r in OBSERVATION_RULES} | {r.path for r in FORECAST_RULES})
+    marker = F.array(F.lit(None).cast("variant"))
+    items = F.when(F.col("ok") & F.col("parsed"), F.col("records")).otherwise(marker)
+    gen = F.transform(
+        items,
+        lambda r: F.struct(r.alias("slot"), *[ingest.merged_field(F.col("city"), r, t).alias(f"f_{t}") for t in tops]),
+    )
+    rows = staged.select(
+        "request_id", "feed", "status", "body", "error", "ok", "parsed", "city",
+        F.posexplode(gen).alias("p", "item"),
+    ).select("request_id", "feed", "status", "body", "error", "ok", "parsed", "city", "p", "item.*")
+    o_paths, o_conv, _ = _feed_columns(ingest.OBSERVATION_FEED)
+    f_paths, f_conv, _ = _feed_columns(ingest.FORECAST_FEED)
+    is_obs = F.col("feed") == ingest.OBSERVATION_FEED
+    paths = F.when(is_obs, o_paths).otherwise(f_paths)
+    conversion = F.when(is_obs, o_conv).otherwise(f_conv)
+    response_level = ~(F.col("ok") & F.col("parsed"))
+    http_reason = F.concat(
+        F.lit("status "),
+        F.coalesce(F.col("status").cast("string"), F.lit("none")),
+        F.when(F.col("error").isNotNull(), F.concat(F.lit(": "), F.col("error"))).otherwise(F.lit("")),
+    )
+    outcome = (
+        F.when(~F.col("ok"), F.lit("http"))
+        .when(~F.col("parsed"), F.lit("parse"))
+        .otherwise(_outcome(paths, conversion))
+    )
+    reasons = (
+        F.when(~F.col("ok"), F.array(http_reason))
+        .when(~F.col("parsed"), F.array(F.lit("body is not one complete JSON text")))
+        .when(F.size(paths) > 0, paths)
+        .otherwise(conversion)
+    )
+    record_json = F.when(is_obs, F.to_json(F.col("slot"))).otherwise(
+        F.to_json(F.struct(F.col("city").alias("city"), F.col("slot").alias("slot")))
+    )
+    payload = F.when(response_level, F.col("body")).when(outcome != KEPT, record_json)
+    return rows.select(
+        "feed",
+        "request_id",
+        F.when(~response_level, F.col("p")).cast("int").alias("pos"),
+        outcome.alias("outcome"),
+        reasons.alias("reasons"),
+        payload.alias("payload"),
+    )
