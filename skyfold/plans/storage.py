@@ -61,6 +61,11 @@ def write_snapshot(spark: SparkSession, df: DataFrame, root: str) -> str:
     return publish_parquet(spark, df, f"{root.rstrip('/')}/version={nxt}")
 
 
+def clear_snapshot(spark: SparkSession, root: str, schema) -> str:
+    """Publish an empty next version: the snapshot holds no rows until the next write."""
+    return write_snapshot(spark, spark.createDataFrame([], schema), root)
+
+
 def refresh_days(df: DataFrame, root: str, day_col: str = "date") -> None:
     """Replace the ``day`` partitions present in ``df``; other days stay as stored."""
     (
