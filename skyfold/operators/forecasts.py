@@ -90,6 +90,33 @@ def forecast_lead_time_error(
     )
 
 
+def forecast_bias_by_lead(
+    observations: DataFrame, forecasts: DataFrame, as_of: AsOf = None
+) -> DataFrame:
+    """Mean signed forecast error per city and lead day (forecast minus observed daily mean).
+
+    A positive bias means forecasts run warm; comparing lead days shows
+    whether the bias grows the further ahead a forecast was loaded.
+    """
+    observed = completed(observations, "date", as_of).groupBy("gen_city_id", "date").agg(
+        mean("temp").alias("m")
+    ).where(F.col("m").isNotNull())
+    slot = local_instant_micros(F.col("forecast_date_time"), F.col("timezone"))
+    lead = F.floor((slot - run_id_micros(F.col("run_id"))) / DAY_MICROS).cast("int")
+    fc = (
+        completed(forecasts, "forecast_date", as_of)
+        .where(F.col("temp").isNotNull())
+        .select("city_id", "gen_city_id", F.col("forecast_date").alias("date"), "temp", lead.alias("lead_day"))
+        .where(F.col("lead_day") >= 0)
+    )
+    err = F.col("temp").cast("double") - F.col("m")
+    return fc.join(observed, ["gen_city_id", "date"]).groupBy("city_id", "lead_day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(err).alias("mean_error"),
+        F.avg(F.abs(err)).alias("mean_abs_error"),
+    )
+
+
 def latest_forecast_per_slot(forecasts: DataFrame) -> DataFrame:
     """Most recently loaded forecast of each city and slot time."""
     return forecasts.groupBy("city_id", "forecast_date_time").agg(
@@ -235,3 +262,14 @@ f AS (SELECT gen_city_id, forecast_date AS date, temp,
 SELECT lead_day, count(*) AS n, avg(abs(temp::DOUBLE - m)) AS mean_abs_error
 FROM f JOIN o USING (gen_city_id, date) WHERE lead_day >= 0 GROUP BY lead_day
 """
+
+FORECAST_BIAS_BY_LEAD_SQL = """
+WITH o AS (SELECT gen_city_id, date, avg(temp)::DOUBLE AS m FROM observation_facts
+           WHERE date < current_date GROUP BY ALL HAVING count(temp) > 0),
+f AS (SELECT city_id, gen_city_id, forecast_date AS date, temp,
+             floor(((epoch_us(forecast_date_time) - timezone::BIGINT * 1000000)
+                    - epoch_us(strptime(run_id, '%Y%m%dT%H%M%S%g'))) / 86400000000)::INT AS lead_day
+      FROM forecast_facts WHERE temp IS NOT NULL AND forecast_date < current_date)
+SELECT city_id, lead_day, count(*) AS n, avg(temp::DOUBLE - m) AS mean_error, avg(abs(temp::DOUBLE - m)) AS mean_abs_error
+FROM f JOIN o USING (gen_city_id, date) WHERE lead_day >= 0 GROUP BY city_id, lead_day
+"""

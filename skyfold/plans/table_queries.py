@@ -270,3 +270,9 @@ def city_climate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     from skyfold.operators import models
 
     return models.city_climate_clusters(read_table(spark, tables_dir, "observation_facts"))
+
+
+def forecast_bias_by_lead(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    return forecasts.forecast_bias_by_lead(
+        read_table(spark, tables_dir, "observation_facts"), read_table(spark, tables_dir, "forecast_facts"), as_of
+    )
