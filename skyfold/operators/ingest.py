@@ -44,10 +44,12 @@ def spread(df: DataFrame) -> DataFrame:
     would otherwise be parsed by a single task.  Large inputs already arrive
     in many splits and are left as they are, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        few = df.rdd.getNumPartitions() < cores
+    except Exception:
+        return df
+    return df.repartition(cores) if few else df
 
 
 def with_parsed(responses: DataFrame) -> DataFrame:

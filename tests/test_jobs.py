@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from skyfold import session
 from skyfold.operators import extract, reports
 from skyfold.plans import jobs, storage
-from skyfold.schemas import OBSERVATION_NAMES
 from skyfold.sources.fetch import fetch_responses
 from skyfold.sources.tables import read_table
 from tests.compare import assert_same

@@ -4,7 +4,6 @@ import bisect
 import collections
 import datetime as dt
 import math
-from decimal import Decimal
 
 import pytest
 
