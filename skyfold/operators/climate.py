@@ -189,27 +189,21 @@ def smoothed_daily_temperature(
 ) -> DataFrame:
     """Exponentially smoothed daily means per city, s = a*m + (1-a)*previous s.
 
-    The recurrence folds over each city's daily series (one element per day,
-    bounded by the span of days, not by the row count) with ``aggregate``.
+    Spark computes the daily means (one row per city and day); the
+    recurrence then runs per city over that series with pandas' linear-time
+    ``ewm(adjust=False)``, which is exactly this recurrence starting from the
+    first day's mean.  A group holds one row per day of one city, so its size
+    is bounded by the span of days, never by the number of raw rows.
     """
     daily = city_daily_means(observations, as_of)
-    series = daily.groupBy("city_id").agg(
-        F.array_sort(F.collect_list(F.struct("date", "daily_mean"))).alias("series")
-    )
-    empty = F.array().cast("array<struct<date:timestamp_ntz,daily_mean:double,smoothed:double>>")
 
-    def step(acc, x):
-        prev = F.element_at(acc, -1)["smoothed"]
-        s = F.when(F.size(acc) == 0, x["daily_mean"]).otherwise(
-            F.lit(alpha) * x["daily_mean"] + F.lit(1.0 - alpha) * prev
-        )
-        item = F.struct(
-            x["date"].alias("date"), x["daily_mean"].alias("daily_mean"), s.alias("smoothed")
-        )
-        return F.concat(acc, F.array(item))
+    def smooth(pdf):
+        pdf = pdf.sort_values("date")
+        pdf["smoothed"] = pdf["daily_mean"].ewm(alpha=alpha, adjust=False).mean()
+        return pdf[["city_id", "date", "daily_mean", "smoothed"]]
 
-    folded = series.select("city_id", F.explode(F.aggregate("series", empty, step)).alias("x"))
-    return folded.select("city_id", "x.date", "x.daily_mean", "x.smoothed")
+    schema = "city_id bigint, date timestamp_ntz, daily_mean double, smoothed double"
+    return daily.groupBy("city_id").applyInPandas(smooth, schema)
 
 
 # Reference SQL (DuckDB) for the exact queries of this module.

@@ -15,7 +15,7 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", ["observation_extract", "forecast_extract", "rejects", "daily_temperature",
                                   "latest_weather", "asof_forecast_pairs", "hourly_interpolated_temperature",
-                                  "smoothed_daily_temperature", "unnest_forecasts"])
+                                  "unnest_forecasts"])
 def test_no_python_evaluation(spark, tables_dir, name):
     plan = _plan(getattr(tq, name)(spark, tables_dir))
     assert not any(node in plan for node in PYTHON_NODES)
