@@ -198,3 +198,15 @@ def test_batches_across_numbering_ranges(spark):
     cat = spark.createDataFrame([("k", 1)], "city_key string, city_id bigint")
     known = acquire.global_index(acquire.known_requests(req, cat), "position", bucket_width=50)
     assert sorted(r.idx for r in known.collect()) == list(range(100))
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kathmandu"])
+def test_extracts_do_not_depend_on_session_zone(spark, zone):
+    obs = fx.responses_df(spark, [(1, "current_weather", 200, fx.observation_body(fx.GOLDEN_OBSERVATION))])
+    fc = fx.responses_df(spark, [(2, "forecast", 200, fx.forecast_body(fx.GOLDEN_CITY, fx.GOLDEN_SLOT))])
+    in_utc = (extract.observation_extract(obs).collect(), extract.forecast_extract(fc).collect())
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert (extract.observation_extract(obs).collect(), extract.forecast_extract(fc).collect()) == in_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
