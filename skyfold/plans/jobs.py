@@ -218,16 +218,21 @@ def upsert_latest_weather(spark: SparkSession, batch: DataFrame, snapshot_root:
 
 
 def upsert_observations(spark: SparkSession, new_rows: DataFrame, table_root: str) -> DataFrame:
-    """Merge new runs into the keyed fact table: one row per (city_id, date_time), newest run wins."""
+    """Merge new runs into the keyed fact table: one row per (city_id, date_time), newest run wins.
+
+    The table is partitioned by the day of ``date_time``; a merge rewrites
+    only the days its rows touch, so its cost follows the batch, not the table.
+    """
     from skyfold.operators.quality import dedup_observations
 
     cols = OBSERVATION_NAMES + ["run_id"]
-    current = storage.read_snapshot(spark, table_root)
-    rows = new_rows.select(*cols)
-    if current is not None:
-        rows = current.select(*cols).unionByName(rows)
-    storage.write_snapshot(spark, dedup_observations(rows), table_root)
-    return storage.read_snapshot(spark, table_root)
+
+    def newest(stored, new):
+        rows = new if stored is None else stored.select(*cols).unionByName(new)
+        return dedup_observations(rows)
+
+    storage.merge_days(spark, new_rows.select(*cols), table_root, newest, "date_time")
+    return storage.read_days(spark, table_root)
 
 
 # The scheduled job ----------------------------------------------------------

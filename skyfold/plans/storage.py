@@ -92,3 +92,32 @@ def land(spark: SparkSession, df: DataFrame, purpose: str) -> tuple[DataFrame, s
     path = session.new_work_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path), path
+
+
+def merge_days(
+    spark: SparkSession,
+    changed: DataFrame,
+    root: str,
+    merge,
+    day_col: str = "date",
+) -> None:
+    """Rewrite only the day partitions ``changed`` touches.
+
+    The stored rows of those days (pruned by the ``day`` partition) and the
+    changed rows are combined by ``merge(stored, changed)``; the result is
+    landed first, because a table cannot be overwritten while it is read.
+    """
+    changed, work = land(spark, changed, "changed")
+    work2 = None
+    try:
+        if session.path_exists(spark, root):
+            days = changed.select(F.col(day_col).cast("date").alias("day")).distinct()
+            stored = spark.read.parquet(root).join(days, "day", "left_semi").drop("day")
+            merged, work2 = land(spark, merge(stored, changed), "merged")
+        else:
+            merged = merge(None, changed)
+        refresh_days(merged, root, day_col)
+    finally:
+        session.delete_own_path(spark, work)
+        if work2:
+            session.delete_own_path(spark, work2)

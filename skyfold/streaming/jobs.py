@@ -111,22 +111,13 @@ def read_stream_output(spark: SparkSession, out_root: str, part: str = "facts")
 
 def upsert_days(spark: SparkSession, changed: DataFrame, root: str, keys: list[str], day_col: str = "date") -> None:
     """Replace the stored rows of the changed keys, rewriting only the touched days."""
-    changed, work = storage.land(spark, changed, "changed")
-    try:
-        if session.path_exists(spark, root):
-            days = changed.select(F.col(day_col).cast("date").alias("day")).distinct()
-            stored = spark.read.parquet(root).join(days, "day", "left_semi").drop("day")
-            kept = stored.join(changed.select(*keys), keys, "left_anti")
-            merged, work2 = storage.land(spark, kept.unionByName(changed), "merged")
-        else:
-            merged, work2 = changed, None
-        try:
-            storage.refresh_days(merged, root, day_col)
-        finally:
-            if work2:
-                session.delete_own_path(spark, work2)
-    finally:
-        session.delete_own_path(spark, work)
+
+    def replace(stored, new):
+        if stored is None:
+            return new
+        return stored.join(new.select(*keys), keys, "left_anti").unionByName(new)
+
+    storage.merge_days(spark, changed, root, replace, day_col)
 
 
 def upsert_snapshot(spark: SparkSession, changed: DataFrame, root: str, keys: list[str], batch_id: int) -> None:
