@@ -238,6 +238,49 @@ def upsert_observations(spark: SparkSession, new_rows: DataFrame, table_root: st
 # The scheduled job ----------------------------------------------------------
 
 
+def refresh_reports(
+    spark: SparkSession,
+    warehouse: str,
+    obs: DataFrame,
+    fc: DataFrame,
+    new_obs: DataFrame,
+    new_fc: DataFrame,
+    as_of: AsOf = None,
+) -> None:
+    """Bring the three stored reports up to date with a run's new fact rows.
+
+    A report that already exists is refreshed only for the days the new rows
+    touch (their day partitions are recomputed from the facts of those days
+    and replaced), and the latest-conditions snapshot merges just the new
+    rows.  A report that does not exist yet is computed from all facts.
+    """
+    avg_root = f"{warehouse}/average_daily_temperature"
+    dt_root = f"{warehouse}/daily_temperature"
+    latest_root = f"{warehouse}/latest_weather"
+    if session.path_exists(spark, avg_root):
+        days = new_obs.select("date").distinct()
+        storage.refresh_days(
+            reports.average_daily_temperature(obs.join(days, "date", "left_semi"), as_of), avg_root
+        )
+    else:
+        storage.refresh_days(reports.average_daily_temperature(obs, as_of), avg_root)
+    if session.path_exists(spark, dt_root):
+        days = new_obs.select("date").unionByName(new_fc.select(F.col("forecast_date").alias("date"))).distinct()
+        rows = reports.daily_temperature(
+            obs.join(days, "date", "left_semi"),
+            fc.join(days.withColumnRenamed("date", "forecast_date"), "forecast_date", "left_semi"),
+            as_of,
+        )
+        storage.refresh_days(rows, dt_root)
+    else:
+        storage.refresh_days(reports.daily_temperature(obs, fc, as_of), dt_root)
+    current = storage.read_snapshot(spark, latest_root)
+    if current is not None:
+        storage.write_snapshot(spark, merge_latest(current, new_obs), latest_root)
+    else:
+        storage.write_snapshot(spark, reports.latest_weather(obs), latest_root)
+
+
 def scheduled_run(
     spark: SparkSession,
     tables_dir: str,
@@ -271,9 +314,9 @@ def scheduled_run(
         facts[table] = old.select(*names, "run_id").unionByName(appended.select(*names, "run_id"))
 
     obs, fc = facts["observation_facts"], facts["forecast_facts"]
-    storage.refresh_days(reports.average_daily_temperature(obs, as_of), f"{warehouse}/average_daily_temperature")
-    storage.refresh_days(reports.daily_temperature(obs, fc, as_of), f"{warehouse}/daily_temperature")
-    storage.write_snapshot(spark, reports.latest_weather(obs), f"{warehouse}/latest_weather")
+    new_obs = read_extract(spark, outs[ingest.OBSERVATION_FEED])
+    new_fc = read_extract(spark, outs[ingest.FORECAST_FEED])
+    refresh_reports(spark, warehouse, obs, fc, new_obs, new_fc, as_of)
 
     counts = [
         ("observation_facts", obs),

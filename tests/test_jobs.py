@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from skyfold import session
 from skyfold.operators import extract, reports
 from skyfold.plans import jobs, storage
+from skyfold.schemas import OBSERVATION_NAMES
 from skyfold.sources.fetch import fetch_responses
 from skyfold.sources.tables import read_table
 from tests.compare import assert_same
@@ -95,3 +96,20 @@ def test_fetch_lands_one_response_per_request(spark):
     by_id = {r.request_id: r for r in got}
     assert by_id[99].status is None and by_id[99].error == "connection refused"
     assert by_id[3].status == 200 and by_id[3].url.endswith("/3") and by_id[3].fetched_at is not None
+
+
+def test_second_scheduled_run_refreshes_incrementally(spark, tables_dir):
+    warehouse = session.new_work_dir(spark, "test-warehouse")
+    first = {r.table_name: r.n_rows for r in jobs.scheduled_run(spark, tables_dir, warehouse, "20251201T000000000", "2025-11-20").collect()}
+    second = {r.table_name: r.n_rows for r in jobs.scheduled_run(spark, tables_dir, warehouse, "20251202T000000000", "2025-11-20").collect()}
+    obs = read_table(spark, tables_dir, "observation_facts")
+    resp = read_table(spark, tables_dir, "responses")
+    new = extract.observation_extract(resp).count()
+    assert second["observation_facts"] == first["observation_facts"] + new
+    stored = storage.read_days(spark, f"{warehouse}/average_daily_temperature")
+    both = obs.select(*OBSERVATION_NAMES).unionByName(extract.observation_extract(resp)).unionByName(
+        extract.observation_extract(resp))
+    assert_same(stored.collect(), reports.average_daily_temperature(both, "2025-11-20").collect(), "refreshed")
+    latest = storage.read_snapshot(spark, f"{warehouse}/latest_weather")
+    assert sorted((r.gen_city_id, r.date_time) for r in latest.collect()) == sorted(
+        (r.gen_city_id, r.date_time) for r in reports.latest_weather(both).collect())
