@@ -276,3 +276,7 @@ def forecast_bias_by_lead(spark: SparkSession, tables_dir: str, as_of: AsOf = No
     return forecasts.forecast_bias_by_lead(
         read_table(spark, tables_dir, "observation_facts"), read_table(spark, tables_dir, "forecast_facts"), as_of
     )
+
+
+def observation_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.observation_freshness(read_table(spark, tables_dir, "observation_facts"))

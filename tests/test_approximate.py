@@ -37,3 +37,26 @@ def test_top_cities(spark, tables_dir):
     got = {r.city_id: r.n_rows for r in climate.approx_top_cities(obs).collect()}
     assert {c for c, f in counts.items() if f >= 0.01 * total} <= set(got)
     assert all(counts[c] >= 0.009 * total and abs(n - counts[c]) <= 0.001 * total for c, n in got.items())
+
+
+def test_observation_freshness_bounds(spark, tables_dir):
+    import datetime as dt
+
+    obs = read_table(spark, tables_dir, "observation_facts")
+    delays = collections.defaultdict(list)
+    for r in obs.select("city_id", "date_time", "timezone", "run_id").collect():
+        run = dt.datetime.strptime(r.run_id, "%Y%m%dT%H%M%S%f")
+        delays[r.city_id].append((run - (r.date_time - dt.timedelta(seconds=r.timezone))).total_seconds() / 3600)
+    for r in _freshness(obs):
+        vals = sorted(delays[r.city_id])
+        n = len(vals)
+        assert r.n_rows == n and abs(r.max_delay_hours - vals[-1]) < 1e-6
+        for q, got in ((0.5, r.median_delay_hours), (0.9, r.p90_delay_hours)):
+            ranks = [i + 1 for i, v in enumerate(vals) if abs(v - got) < 1e-6]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1
+
+
+def _freshness(obs):
+    from skyfold.operators.quality import observation_freshness
+
+    return observation_freshness(obs).collect()
