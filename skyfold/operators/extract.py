@@ -268,21 +268,27 @@ def reject_rate_by_city(responses: DataFrame) -> DataFrame:
     ).withColumn("rate", F.col("rejected") / F.col("records"))
 
 
-def checked_all(responses: DataFrame) -> DataFrame:
-    """Both feeds in one pass over the responses: one parse per body.
+def checked_all(responses: DataFrame, feed: str | None = None) -> DataFrame:
+    """Every response and record in one pass over the responses: one parse per body.
 
-    A failed or unparseable response yields one row (``pos`` null, stage
+    A failed or unparseable response yields one row (``pos`` null, outcome
     ``http`` or ``parse``); a parsed 200 response yields one row per record,
     judged by its own feed's rules.  Columns: ``feed, request_id, pos,
-    outcome, reasons, payload``.
+    outcome, reasons, payload``; with ``feed`` given, only that feed's
+    responses are read and its typed columns follow, so a job can land this
+    one table and split it into fact rows and rejects.
     """
+    if feed is not None:
+        responses = responses.where(F.col("feed") == feed)
     df = ingest.with_parsed(responses)
     ok = ingest.is_ok(F.col("status"))
-    feed = F.col("feed")
-    city = F.when((feed == ingest.FORECAST_FEED) & J.is_object(J.get(F.col("value"), "city")), J.get(F.col("value"), "city"))
+    feed_col = F.col("feed")
+    env_city = J.get(F.col("value"), "city")
+    city = F.when((feed_col == ingest.FORECAST_FEED) & J.is_object(env_city), env_city)
     staged = df.select("request_id", "feed", "status", "body", "error", ok.alias("ok"), "parsed", city.alias("city"),
                        ingest.record_list(F.col("value")).alias("records"))
-    tops = sorted({r.path for r in OBSERVATION_RULES} | {r.path for r in FORECAST_RULES})
+    rules = {ingest.OBSERVATION_FEED: OBSERVATION_RULES, ingest.FORECAST_FEED: FORECAST_RULES}
+    tops = sorted({r.path for f, rs in rules.items() if feed in (None, f) for r in rs})
     marker = F.array(F.lit(None).cast("variant"))
     items = F.when(F.col("ok") & F.col("parsed"), F.col("records")).otherwise(marker)
     gen = F.transform(
@@ -293,11 +299,22 @@ def checked_all(responses: DataFrame) -> DataFrame:
         "request_id", "feed", "status", "body", "error", "ok", "parsed", "city",
         F.posexplode(gen).alias("p", "item"),
     ).select("request_id", "feed", "status", "body", "error", "ok", "parsed", "city", "p", "item.*")
-    o_paths, o_conv, _ = _feed_columns(ingest.OBSERVATION_FEED)
-    f_paths, f_conv, _ = _feed_columns(ingest.FORECAST_FEED)
-    is_obs = F.col("feed") == ingest.OBSERVATION_FEED
-    paths = F.when(is_obs, o_paths).otherwise(f_paths)
-    conversion = F.when(is_obs, o_conv).otherwise(f_conv)
+    typed: list = []
+    if feed is None:
+        o_paths, o_conv, _ = _feed_columns(ingest.OBSERVATION_FEED)
+        f_paths, f_conv, _ = _feed_columns(ingest.FORECAST_FEED)
+        is_obs = F.col("feed") == ingest.OBSERVATION_FEED
+        paths = F.when(is_obs, o_paths).otherwise(f_paths)
+        conversion = F.when(is_obs, o_conv).otherwise(f_conv)
+        record_json = F.when(is_obs, F.to_json(F.col("slot"))).otherwise(
+            F.to_json(F.struct(F.col("city").alias("city"), F.col("slot").alias("slot")))
+        )
+    else:
+        paths, conversion, typed = _feed_columns(feed)
+        record_json = (
+            F.to_json(F.col("slot")) if feed == ingest.OBSERVATION_FEED
+            else F.to_json(F.struct(F.col("city").alias("city"), F.col("slot").alias("slot")))
+        )
     response_level = ~(F.col("ok") & F.col("parsed"))
     http_reason = F.concat(
         F.lit("status "),
@@ -315,9 +332,6 @@ def checked_all(responses: DataFrame) -> DataFrame:
         .when(F.size(paths) > 0, paths)
         .otherwise(conversion)
     )
-    record_json = F.when(is_obs, F.to_json(F.col("slot"))).otherwise(
-        F.to_json(F.struct(F.col("city").alias("city"), F.col("slot").alias("slot")))
-    )
     payload = F.when(response_level, F.col("body")).when(outcome != KEPT, record_json)
     return rows.select(
         "feed",
@@ -326,4 +340,12 @@ def checked_all(responses: DataFrame) -> DataFrame:
         outcome.alias("outcome"),
         reasons.alias("reasons"),
         payload.alias("payload"),
+        *typed,
+    )
+
+
+def rejects_of(checked: DataFrame) -> DataFrame:
+    """The rejects layout of a :func:`checked_all` table."""
+    return checked.where(F.col("outcome") != KEPT).select(
+        "feed", "request_id", "pos", F.col("outcome").alias("stage"), "reasons", "payload"
     )

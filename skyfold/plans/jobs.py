@@ -29,8 +29,8 @@ from skyfold.schemas import FORECAST_NAMES, OBSERVATION_NAMES
 from skyfold.sources import csv_extract
 
 FEEDS = {
-    ingest.OBSERVATION_FEED: (extract.checked_observations, extract.kept_observations),
-    ingest.FORECAST_FEED: (extract.checked_forecasts, extract.kept_forecasts),
+    ingest.OBSERVATION_FEED: extract.kept_observations,
+    ingest.FORECAST_FEED: extract.kept_forecasts,
 }
 
 
@@ -60,22 +60,18 @@ def run_extract(
     spark: SparkSession, responses: DataFrame, feed: str, root: str, run_id: str
 ) -> RunOutput:
     """Run one feed's extract over landed responses and publish its outputs."""
-    checker, keep = FEEDS[feed]
+    keep = FEEDS[feed]
     ext_final = extract_path(root, feed, run_id)
     rej_final = rejects_path(root, feed, run_id)
     need_ext = not session.path_exists(spark, ext_final)
     need_rej = not session.path_exists(spark, rej_final)
     if need_ext or need_rej:
-        feed_responses = responses.where(F.col("feed") == feed)
-        checked, work = storage.land(spark, checker(feed_responses), f"checked-{feed}")
+        checked, work = storage.land(spark, extract.checked_all(responses, feed), f"checked-{feed}")
         try:
             if need_ext:
                 csv_extract.write_run(spark, keep(checked), feed, f"{root.rstrip('/')}/{feed}", run_id)
             if need_rej:
-                rej = extract.response_rejects(feed_responses).unionByName(
-                    extract.record_rejects(checked)
-                )
-                storage.publish_parquet(spark, rej, rej_final)
+                storage.publish_parquet(spark, extract.rejects_of(checked), rej_final)
         finally:
             session.delete_own_path(spark, work)
     return RunOutput(feed, run_id, ext_final, rej_final)
@@ -156,13 +152,12 @@ def ingest_new_responses(
     facts = f"{state_root.rstrip('/')}/facts/{name}"
     rej = f"{state_root.rstrip('/')}/rejects/{name}"
     if not session.path_exists(spark, facts) or not session.path_exists(spark, rej):
-        checked, work = storage.land(spark, extract.checked_observations(bounded), "increment")
+        checked, work = storage.land(spark, extract.checked_all(bounded, ingest.OBSERVATION_FEED), "increment")
         try:
             if not session.path_exists(spark, facts):
                 storage.publish_parquet(spark, extract.kept_observations(checked), facts)
             if not session.path_exists(spark, rej):
-                r = extract.response_rejects(bounded).unionByName(extract.record_rejects(checked))
-                storage.publish_parquet(spark, r, rej)
+                storage.publish_parquet(spark, extract.rejects_of(checked), rej)
         finally:
             session.delete_own_path(spark, work)
     return spark.read.parquet(facts)

@@ -76,9 +76,9 @@ def stream_extract(
 
     Output: ``<out_root>/facts/batch=<id>`` and ``<out_root>/rejects/batch=<id>``.
     """
-    checker, keep = {
-        ingest.OBSERVATION_FEED: (extract.checked_observations, extract.kept_observations),
-        ingest.FORECAST_FEED: (extract.checked_forecasts, extract.kept_forecasts),
+    keep = {
+        ingest.OBSERVATION_FEED: extract.kept_observations,
+        ingest.FORECAST_FEED: extract.kept_forecasts,
     }[feed]
     out_root = out_root.rstrip("/")
 
@@ -87,14 +87,12 @@ def stream_extract(
         rej = f"{out_root}/rejects/batch={batch_id}"
         if session.path_exists(spark, facts) and session.path_exists(spark, rej):
             return
-        resp = batch.where(F.col("feed") == feed)
-        checked, work = storage.land(spark, checker(resp), f"stream-{feed}")
+        checked, work = storage.land(spark, extract.checked_all(batch, feed), f"stream-{feed}")
         try:
             if not session.path_exists(spark, facts):
                 storage.publish_parquet(spark, keep(checked), facts)
             if not session.path_exists(spark, rej):
-                r = extract.response_rejects(resp).unionByName(extract.record_rejects(checked))
-                storage.publish_parquet(spark, r, rej)
+                storage.publish_parquet(spark, extract.rejects_of(checked), rej)
         finally:
             session.delete_own_path(spark, work)
 

@@ -70,3 +70,14 @@ def test_reject_rate_and_coverage_are_consistent(landed, spark):
     rates = extract.reject_rate_by_city(resp).collect()
     assert sum(r.records for r in rates) == extract.checked_observations(resp).count()
     assert sum(r.records - r.rejected for r in rates) == len(obs)
+
+
+def test_single_feed_pass_matches_the_extracts(landed):
+    resp, (obs, fc, rej) = landed
+    for feed, expected in (("current_weather", obs), ("forecast", fc)):
+        checked = extract.checked_all(resp, feed)
+        kept = extract.kept_observations(checked) if feed == "current_weather" else extract.kept_forecasts(checked)
+        assert collections.Counter(tuple(r) for r in kept.collect()) == collections.Counter(expected)
+        got = extract.rejects_of(checked).collect()
+        assert collections.Counter((r.feed, r.request_id, r.pos, r.stage) for r in got) == collections.Counter(
+            x for x in rej if x[0] == feed)
