@@ -201,11 +201,13 @@ def reject_summary(rejects_df: DataFrame) -> DataFrame:
 
 
 def validate_observations(responses: DataFrame) -> DataFrame:
+    """Whether each unnested current-weather record meets the record rules."""
     c = checked_observations(responses)
     return c.select("request_id", "pos", (F.size("paths") == 0).alias("valid"))
 
 
 def validate_forecasts(responses: DataFrame) -> DataFrame:
+    """Whether each merged forecast slot meets the record rules."""
     c = checked_forecasts(responses)
     return c.select("request_id", "pos", (F.size("paths") == 0).alias("valid"))
 
