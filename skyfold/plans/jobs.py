@@ -110,6 +110,46 @@ def forecast_extract_run(
     return read_extract(spark, out)
 
 
+# Request planning ---------------------------------------------------------
+
+
+def plan_requests(
+    spark: SparkSession,
+    requests: DataFrame,
+    catalog: DataFrame,
+    root: str,
+    run_id: str,
+    base_url: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Publish a run's planned requests and set its unknown city keys aside.
+
+    Unknown and null keys never reach the batching; they are stored as the
+    run's request rejects with the reason.  Returns ``(planned, unknown)``
+    read back from ``<root>/requests/run_id=<run>`` and
+    ``<root>/rejects/requests/run_id=<run>``.
+    """
+    from skyfold.operators import acquire
+
+    planned_path = f"{root.rstrip('/')}/requests/run_id={run_id}"
+    unknown_path = f"{root.rstrip('/')}/rejects/requests/run_id={run_id}"
+    if not session.path_exists(spark, planned_path):
+        urls = acquire.request_urls(requests, catalog, base_url or acquire.DEFAULT_BASE_URL)
+        storage.publish_parquet(spark, urls, planned_path)
+    if not session.path_exists(spark, unknown_path):
+        unknown = acquire.unknown_requests(requests, catalog).select(
+            "position",
+            "city_key",
+            F.lit("request").alias("stage"),
+            F.array(
+                F.when(F.col("city_key").isNull(), F.lit("city_key: missing")).otherwise(
+                    F.lit("city_key: not in the catalog")
+                )
+            ).alias("reasons"),
+        )
+        storage.publish_parquet(spark, unknown, unknown_path)
+    return spark.read.parquet(planned_path), spark.read.parquet(unknown_path)
+
+
 # Incremental ingest -------------------------------------------------------
 
 

@@ -113,3 +113,19 @@ def test_second_scheduled_run_refreshes_incrementally(spark, tables_dir):
     latest = storage.read_snapshot(spark, f"{warehouse}/latest_weather")
     assert sorted((r.gen_city_id, r.date_time) for r in latest.collect()) == sorted(
         (r.gen_city_id, r.date_time) for r in reports.latest_weather(both).collect())
+
+
+def test_plan_requests_sets_unknown_keys_aside(spark, tables_dir):
+    from skyfold.operators import acquire
+
+    req = read_table(spark, tables_dir, "city_requests")
+    cat = read_table(spark, tables_dir, "city_ids")
+    root = session.new_work_dir(spark, "test-plan")
+    planned, unknown = jobs.plan_requests(spark, req, cat, root, "20251201T000000000", "https://example.invalid/2.5")
+    look = acquire.city_lookup(req, cat).collect()
+    assert sorted(r.position for r in unknown.collect()) == sorted(r.position for r in look if not r.known)
+    n_fc = sum(1 for r in look if r.known)
+    assert planned.where("feed = 'forecast'").count() == n_fc
+    assert planned.where("feed = 'current_weather'").count() == -(-n_fc // 20)
+    again, _ = jobs.plan_requests(spark, req, cat, root, "20251201T000000000")
+    assert again.count() == planned.count()
