@@ -117,6 +117,26 @@ def forecast_bias_by_lead(
     )
 
 
+def forecast_run_coverage(forecasts: DataFrame) -> DataFrame:
+    """Forecast runs loaded per city and UTC day of the run, with the longest gap between runs.
+
+    A gap is between consecutive run instants of the same city on that day;
+    ``max_gap_hours`` is null for a day with a single run.  The window runs
+    over distinct runs of one city-day, never over raw slot rows.
+    """
+    runs = forecasts.select("city_id", "run_id").distinct().withColumn(
+        "run_us", run_id_micros(F.col("run_id"))
+    )
+    utc = F.timestamp_add("MICROSECOND", F.col("run_us"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    runs = runs.withColumn("day", utc.cast("date").cast("timestamp_ntz"))
+    w = Window.partitionBy("city_id", "day").orderBy("run_us")
+    gaps = runs.withColumn("gap", F.col("run_us") - F.lag("run_us").over(w))
+    return gaps.groupBy("city_id", "day").agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        (F.max("gap") / 3_600_000_000.0).alias("max_gap_hours"),
+    )
+
+
 def latest_forecast_per_slot(forecasts: DataFrame) -> DataFrame:
     """Most recently loaded forecast of each city and slot time."""
     return forecasts.groupBy("city_id", "forecast_date_time").agg(
@@ -273,3 +293,10 @@ f AS (SELECT city_id, gen_city_id, forecast_date AS date, temp,
 SELECT city_id, lead_day, count(*) AS n, avg(temp::DOUBLE - m) AS mean_error, avg(abs(temp::DOUBLE - m)) AS mean_abs_error
 FROM f JOIN o USING (gen_city_id, date) WHERE lead_day >= 0 GROUP BY city_id, lead_day
 """
+
+FORECAST_RUN_COVERAGE_SQL = """
+WITH r AS (SELECT DISTINCT city_id, run_id, strptime(run_id, '%Y%m%dT%H%M%S%g') AS t FROM forecast_facts),
+g AS (SELECT city_id, date_trunc('day', t) AS day,
+             epoch_us(t) - lag(epoch_us(t)) OVER (PARTITION BY city_id, date_trunc('day', t) ORDER BY t) AS gap FROM r)
+SELECT city_id, day, count(*) AS n_runs, max(gap) / 3600000000.0 AS max_gap_hours FROM g GROUP BY city_id, day
+"""

@@ -344,3 +344,8 @@ def forecast_bias_by_lead(spark: SparkSession, tables_dir: str, as_of: AsOf = No
 def observation_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city: how long after observation its rows were loaded (hours)."""
     return quality.observation_freshness(read_table(spark, tables_dir, "observation_facts"))
+
+
+def forecast_run_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast runs loaded per city and UTC day of the run, with the longest gap between runs."""
+    return forecasts.forecast_run_coverage(read_table(spark, tables_dir, "forecast_facts"))
