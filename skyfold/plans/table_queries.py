@@ -349,3 +349,8 @@ def observation_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_run_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast runs loaded per city and UTC day of the run, with the longest gap between runs."""
     return forecasts.forecast_run_coverage(read_table(spark, tables_dir, "forecast_facts"))
+
+
+def city_offset_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Local days on which a city's reported UTC offset changed, with the old and new offsets."""
+    return quality.city_offset_changes(read_table(spark, tables_dir, "observation_facts"))
