@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from skyfold import session
-from skyfold.llm import compression, language, token_files, toxicity
+from skyfold.llm import compression, language, set_join, token_files, toxicity
 from skyfold.sources.tables import read_table
 
 #: Tokenizer file in the folder that TOKENIZER_DIR names, and the id that ends a document.
@@ -43,3 +43,8 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token files and return each one's place and check sum, read back."""
     path = session.new_work_dir(spark, "token-files")
     return token_files.read_documents(token_files.write_token_files(documents(spark, tables_dir), path, tokenizer_json(), END_ID))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of every document."""
+    return set_join.near_duplicates(documents(spark, tables_dir))
