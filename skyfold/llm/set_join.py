@@ -185,7 +185,7 @@ def _grouped(members: DataFrame) -> DataFrame:
     common = keyed.groupBy("key").agg(F.count("*").alias("times"), F.sum("n").alias("total"))
     best = keyed.join(common.where("times > 1"), "key").groupBy("member").agg(F.max(F.struct("times", "key", "total")).alias("best"))
     part = F.pmod(F.xxhash64("member"), F.ceil(F.col("best.total") / GROUP))
-    group = F.coalesce(F.xxhash64("best.key", part), F.xxhash64("member"))
+    group = F.when(F.col("best").isNotNull(), F.xxhash64("best.key", part)).otherwise(F.xxhash64("member"))
     return members.join(best, "member", "left").select("member", "n", group.alias("grp"))
 
 
