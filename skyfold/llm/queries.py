@@ -5,13 +5,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyfold import session
-from skyfold.llm import compression, language, set_join, token_files, toxicity
+from skyfold.llm import compression, decontaminate, language, line_dedup, mixing, set_join, token_files, toxicity
 from skyfold.sources.tables import read_table
 
 #: Tokenizer file in the folder that TOKENIZER_DIR names, and the id that ends a document.
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
+#: Shares of the tokens, and the mix's size relative to the corpus: somewhat more than
+#: all clean text, less of the rest.
+TARGETS, BUDGET = {"clean": 0.9, "low_quality": 0.04, "toxic": 0.06}, 1.25
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,3 +52,24 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return set_join.near_duplicates(documents(spark, tables_dir))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that nearly equal an earlier one."""
+    return line_dedup.dedup_lines(documents(spark, tables_dir))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item."""
+    return decontaminate.find_leaks(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
+def labelled_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Domain of each labelled document: toxic, low_quality or clean."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low_quality").when(F.col("quality") == 1, "clean")
+    return read_table(spark, tables_dir, "labels").select("doc_id", domain.alias("domain"))
+
+
+def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each document should occur in the training mix."""
+    return mixing.mixing_rates(documents(spark, tables_dir), labelled_domains(spark, tables_dir), TARGETS, BUDGET)
