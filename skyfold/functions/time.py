@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 MIN_EPOCH_SECONDS = -62135596800  # 0001-01-01 00:00:00
 MAX_EPOCH_SECONDS = 253402300799  # 9999-12-31 23:59:59
 MAX_OFFSET_SECONDS = 64800  # +/- 18 hours
-UTC_TEXT_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-RUN_ID_SHAPE = r"^\d{8}T\d{9}$"
+UTC_TEXT_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+RUN_ID_SHAPE = r"^\d{8}T\d{9}\z"
 RUN_ID_FORMAT = "yyyyMMdd'T'HHmmssSSS"
 
 

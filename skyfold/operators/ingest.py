@@ -37,19 +37,13 @@ def ok_responses(responses: DataFrame, feed: str | None = None) -> DataFrame:
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
+def dealt(responses: DataFrame) -> DataFrame:
+    """Responses over as many tasks as the setting ``spark.skyfold.parsePartitions`` says; unset, as read.
 
-    Parsing is the costly step, and a small landed table stored as one file
-    would otherwise be parsed by a single task.  Large inputs already arrive
-    in many splits and are left as they are, so no shuffle is added at scale.
+    Parsing is the costly step, so the setting helps with a table that is one large file.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        few = df.rdd.getNumPartitions() < cores
-    except Exception:
-        return df
-    return df.repartition(cores) if few else df
+    tasks = responses.sparkSession.conf.get("spark.skyfold.parsePartitions", None)
+    return responses.repartition(int(tasks)) if tasks else responses
 
 
 def with_parsed(responses: DataFrame) -> DataFrame:
@@ -60,7 +54,7 @@ def with_parsed(responses: DataFrame) -> DataFrame:
     body is parsed a single time.
     """
     wrapped = J.wrap_body(F.col("body"))
-    staged = spread(responses).withColumn("__wrapped", wrapped)
+    staged = dealt(responses).withColumn("__wrapped", wrapped)
     parsed, value = J.unwrap_body(F.col("__wrapped"))
     return staged.withColumn("parsed", parsed).withColumn("value", value).drop("__wrapped")
 
@@ -138,12 +132,17 @@ def _json_text(raw: Column, var: Column) -> Column:
     )
 
 
+def _inside(text: Column) -> Column:
+    """Text without its first and last character."""
+    return text.substr(F.lit(2), F.length(text) - 2)
+
+
 def _object_text(entries: Column) -> Column:
     """Render a map<string, json-text> as a JSON object."""
     pairs = F.transform(
         F.map_entries(entries),
         lambda e: F.concat(
-            F.regexp_extract(F.to_json(F.array(e["key"])), r"^\[(.*)\]$", 1),
+            _inside(F.to_json(F.array(e["key"]))),
             F.lit(":"),
             e["value"],
         ),

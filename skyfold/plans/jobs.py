@@ -273,6 +273,12 @@ def upsert_observations(spark: SparkSession, new_rows: DataFrame, table_root: st
 # The scheduled job ----------------------------------------------------------
 
 
+def _overdue(spark: SparkSession, days: DataFrame, report_root: str, as_of: AsOf) -> DataFrame:
+    """Days that are over but that the stored report doesn't hold, as after a later ``as_of``."""
+    over = days.where(F.col("date") < reports.as_of_midnight(as_of)).distinct()
+    return over.join(storage.read_days(spark, report_root).select("date").distinct(), "date", "left_anti")
+
+
 def refresh_reports(
     spark: SparkSession,
     warehouse: str,
@@ -285,22 +291,26 @@ def refresh_reports(
     """Bring the three stored reports up to date with a run's new fact rows.
 
     A report that already exists is refreshed only for the days the new rows
-    touch (their day partitions are recomputed from the facts of those days
-    and replaced), and the latest-conditions snapshot merges just the new
-    rows.  A report that does not exist yet is computed from all facts.
+    touch and for days that were completed since (their day partitions are
+    recomputed from the facts of those days and replaced), and the
+    latest-conditions snapshot merges just the new rows.  A report whose first
+    write was never finished is computed from all facts.
     """
     avg_root = f"{warehouse}/average_daily_temperature"
     dt_root = f"{warehouse}/daily_temperature"
     latest_root = f"{warehouse}/latest_weather"
-    if session.path_exists(spark, avg_root):
-        days = new_obs.select("date").distinct()
+    if session.path_exists(spark, f"{avg_root}/_SUCCESS"):
+        days = new_obs.select("date").unionByName(_overdue(spark, obs.select("date"), avg_root, as_of)).distinct()
+        days, _ = storage.land(spark, days, "days")
         storage.refresh_days(
             reports.average_daily_temperature(obs.join(days, "date", "left_semi"), as_of), avg_root
         )
     else:
         storage.refresh_days(reports.average_daily_temperature(obs, as_of), avg_root)
-    if session.path_exists(spark, dt_root):
-        days = new_obs.select("date").unionByName(new_fc.select(F.col("forecast_date").alias("date"))).distinct()
+    if session.path_exists(spark, f"{dt_root}/_SUCCESS"):
+        days = new_obs.select("date").unionByName(new_fc.select(F.col("forecast_date").alias("date")))
+        days = days.unionByName(_overdue(spark, obs.select("date"), dt_root, as_of)).distinct()
+        days, _ = storage.land(spark, days, "days")
         rows = reports.daily_temperature(
             obs.join(days, "date", "left_semi"),
             fc.join(days.withColumnRenamed("date", "forecast_date"), "forecast_date", "left_semi"),

@@ -70,7 +70,7 @@ def refresh_days(df: DataFrame, root: str, day_col: str = "date") -> None:
     """Replace the ``day`` partitions present in ``df``; other days stay as stored."""
     (
         df.withColumn("day", F.col(day_col).cast("date"))
-        .repartition("day")
+        .hint("rebalance", "day")
         .write.option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .mode("overwrite")

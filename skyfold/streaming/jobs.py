@@ -145,12 +145,19 @@ def stream_latest_weather(spark: SparkSession, source: str, root: str, checkpoin
     _run_available(read_stream(spark, source, max_files_per_trigger), sink, checkpoint)
 
 
+def read_completed(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """A stored daily report's days before ``as_of``."""
+    return storage.read_days(spark, root).where(F.col("date") < as_of_midnight(as_of))
+
+
 def stream_daily_average(
-    spark: SparkSession, source: str, root: str, checkpoint: str, as_of: AsOf = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
-    """Keep daily mean temperatures current; a late row updates its day."""
-    obs = read_stream(spark, source, max_files_per_trigger).where(F.col("date") < as_of_midnight(as_of))
+    """Keep daily mean temperatures current; a late row updates its day.
+
+    Every day is kept, also one that isn't over; ``read_completed`` leaves those out.
+    """
+    obs = read_stream(spark, source, max_files_per_trigger)
     running = obs.groupBy("gen_city_id", "date").agg(
         F.sum("temp").alias("s"), F.count("temp").alias("c")
     )
@@ -170,17 +177,18 @@ def stream_daily_temperature(
     forecast_source: str,
     root: str,
     checkpoint: str,
-    as_of: AsOf = None,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Keep the observed-range-versus-forecasts report current from both streams."""
-    cutoff = as_of_midnight(as_of)
+    """Keep the observed-range-versus-forecasts report current from both streams.
+
+    Every day is kept, also one that isn't over; ``read_completed`` leaves those out.
+    """
     fc_item = "struct<forecast_date_time:timestamp_ntz,temp:decimal(18,6)>"
-    obs = read_stream(spark, observation_source, max_files_per_trigger).where(F.col("date") < cutoff).select(
+    obs = read_stream(spark, observation_source, max_files_per_trigger).select(
         "gen_city_id", "date", F.col("temp").alias("obs_temp"), F.lit(1).alias("is_obs"),
         F.lit(None).cast(fc_item).alias("fc"),
     )
-    fc = read_stream(spark, forecast_source, max_files_per_trigger).where(F.col("forecast_date") < cutoff).select(
+    fc = read_stream(spark, forecast_source, max_files_per_trigger).select(
         "gen_city_id", F.col("forecast_date").alias("date"), F.lit(None).cast("decimal(18,6)").alias("obs_temp"),
         F.lit(0).alias("is_obs"), F.struct("forecast_date_time", "temp").alias("fc"),
     )

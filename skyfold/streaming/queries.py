@@ -35,17 +35,17 @@ def stream_latest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_daily_average(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     root = session.new_work_dir(spark, "stream-daily-average")
-    jobs.stream_daily_average(spark, _src(tables_dir, "observation_facts"), f"{root}/report", f"{root}/checkpoint", as_of)
-    return storage.read_days(spark, f"{root}/report")
+    jobs.stream_daily_average(spark, _src(tables_dir, "observation_facts"), f"{root}/report", f"{root}/checkpoint")
+    return jobs.read_completed(spark, f"{root}/report", as_of)
 
 
 def stream_daily_temperature(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     root = session.new_work_dir(spark, "stream-daily-temperature")
     jobs.stream_daily_temperature(
         spark, _src(tables_dir, "observation_facts"), _src(tables_dir, "forecast_facts"),
-        f"{root}/report", f"{root}/checkpoint", as_of,
+        f"{root}/report", f"{root}/checkpoint",
     )
-    return storage.read_days(spark, f"{root}/report")
+    return jobs.read_completed(spark, f"{root}/report", as_of)
 
 
 def stream_hourly_response_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

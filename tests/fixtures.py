@@ -1,4 +1,4 @@
-"""Hand-built weather records and responses for the tests (all values made up)."""
+"""Hand-built weather records and responses for the tests (a few known conversions; the rest is made up)."""
 
 from __future__ import annotations
 

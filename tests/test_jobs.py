@@ -101,7 +101,7 @@ def test_fetch_lands_one_response_per_request(spark):
 def test_second_scheduled_run_refreshes_incrementally(spark, tables_dir):
     warehouse = session.new_work_dir(spark, "test-warehouse")
     first = {r.table_name: r.n_rows for r in jobs.scheduled_run(spark, tables_dir, warehouse, "20251201T000000000", "2025-11-20").collect()}
-    second = {r.table_name: r.n_rows for r in jobs.scheduled_run(spark, tables_dir, warehouse, "20251202T000000000", "2025-11-20").collect()}
+    second = {r.table_name: r.n_rows for r in jobs.scheduled_run(spark, tables_dir, warehouse, "20251202T000000000", "2025-11-25").collect()}
     obs = read_table(spark, tables_dir, "observation_facts")
     resp = read_table(spark, tables_dir, "responses")
     new = extract.observation_extract(resp).count()
@@ -109,7 +109,7 @@ def test_second_scheduled_run_refreshes_incrementally(spark, tables_dir):
     stored = storage.read_days(spark, f"{warehouse}/average_daily_temperature")
     both = obs.select(*OBSERVATION_NAMES).unionByName(extract.observation_extract(resp)).unionByName(
         extract.observation_extract(resp))
-    assert_same(stored.collect(), reports.average_daily_temperature(both, "2025-11-20").collect(), "refreshed")
+    assert_same(stored.collect(), reports.average_daily_temperature(both, "2025-11-25").collect(), "refreshed")
     latest = storage.read_snapshot(spark, f"{warehouse}/latest_weather")
     assert sorted((r.gen_city_id, r.date_time) for r in latest.collect()) == sorted(
         (r.gen_city_id, r.date_time) for r in reports.latest_weather(both).collect())

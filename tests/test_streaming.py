@@ -1,10 +1,14 @@
 """Streams resume across restarts and late files without loss or repeats."""
 
+import datetime
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from skyfold import session
 from skyfold.operators import extract, reports
 from skyfold.plans import storage
+from skyfold.schemas import OBSERVATION_FACT_SCHEMA
 from skyfold.sources.tables import read_table
 from skyfold.streaming import jobs
 from tests.compare import assert_same
@@ -61,3 +65,15 @@ def test_latest_weather_stream_ignores_older_late_rows(spark, tables_dir):
     jobs.stream_latest_weather(spark, src, f"{root}/snap", f"{root}/ckpt", max_files_per_trigger=1)
     got = sorted((r.gen_city_id, r.date_time) for r in storage.read_snapshot(spark, f"{root}/snap").collect())
     assert got == sorted((r.gen_city_id, r.date_time) for r in reports.latest_weather(obs).collect())
+
+
+def test_daily_average_gains_days_as_they_end(spark, tmp_path):
+    """A row that arrives on its own day shows in the report once that day is over."""
+    when = datetime.datetime(2025, 10, 1, 12)
+    day = when.replace(hour=0)
+    row = {"gen_city_id": "a_b_1", "date": day, "date_time": when, "temp": Decimal("4"), "run_id": "20251001T120000000"}
+    rows = [tuple(row.get(f.name) for f in OBSERVATION_FACT_SCHEMA)]
+    spark.createDataFrame(rows, OBSERVATION_FACT_SCHEMA).write.parquet(f"{tmp_path}/in")
+    jobs.stream_daily_average(spark, f"{tmp_path}/in", f"{tmp_path}/report", f"{tmp_path}/ckpt")
+    assert jobs.read_completed(spark, f"{tmp_path}/report", "2025-10-01").count() == 0
+    assert jobs.read_completed(spark, f"{tmp_path}/report", "2025-10-02").first().average_temp == 4
