@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyfold import session
 from skyfold.llm.components import components
-from skyfold.llm.words import LOWER, small_batches, text_words
+from skyfold.llm.words import LOWER, mixed, small_batches, text_words
 
 #: Lines of fewer words are left alone.
 MIN_WORDS = 5
@@ -28,9 +28,13 @@ LINES = "doc_id long, line_no int, line long, simhash long, text binary"
 
 
 def _simhashes(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """64 majority votes over the bits of each line's word hashes; every line has a word."""
-    votes = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int16) * 2 - 1
-    return np.packbits(np.add.reduceat(votes, bounds[:-1], axis=0, dtype=np.int32) > 0, axis=1).view(np.int64).ravel()
+    """64 majority votes over the bits of each line's word pairs, which few other lines share."""
+    pairs = mixed(words[:-1] * np.uint64(3) + words[1:])
+    inside = np.ones(len(pairs), bool)
+    inside[bounds[1:-1] - 1] = False
+    starts = bounds[:-1] - np.arange(len(bounds) - 1)
+    votes = np.unpackbits(pairs[inside].view(np.uint8).reshape(-1, 8), axis=1).astype(np.int16) * 2 - 1
+    return np.packbits(np.add.reduceat(votes, starts, axis=0, dtype=np.int32) > 0, axis=1).view(np.int64).ravel()
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
