@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyfold import session
+
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the least node among it and its neighbours."""
@@ -26,15 +30,21 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has two long columns a and b; their direction, repeats and
     self-links don't matter, nulls are dropped.  Rounds alternate between two
-    rewirings that keep components whole and end in stars; each is checkpointed,
-    so a lost executor costs one round.  No node's neighbours are gathered in
+    rewirings that keep components whole and end in stars; each is written to the
+    folder that spark.checkpoint.dir names, so a lost executor costs one round.  No node's neighbours are gathered in
     one place.
     """
+    spark, path = links.sparkSession, session.new_work_dir(links.sparkSession, "components")
+
+    def landed(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return spark.read.schema("a long, b long").parquet(f"{path}/{name}")
+
     a, b = links.columns[:2]
-    now = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(F.col("a") > F.col("b")).distinct().checkpoint()
+    now = landed(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(F.col("a") > F.col("b")).distinct(), "links")
     state = None
-    while True:
-        now = _lowest_parents(_lowest_neighbours(now)).checkpoint()
+    for turn in count(1):
+        now = landed(_lowest_parents(_lowest_neighbours(now)), f"round-{turn}")
         found = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if found == state:
             break

@@ -20,11 +20,15 @@ MIN_WORDS = 5
 DISTANCE, BLOCKS = 3, 5
 #: Least edit similarity of a link, in percent.
 SIMILARITY = 90
-#: Lower-cases A-Z, makes all digits alike and turns ASCII punctuation into spaces.
+#: Lower-cases A-Z, makes all digits alike and turns ASCII punctuation into spaces; line ends stay.
 NORMAL = bytes(
-    48 if 48 <= c <= 57 else int(LOWER[c]) if c > 127 or chr(c).isalnum() else 32 for c in range(256)
+    48 if 48 <= c <= 57 else int(LOWER[c]) if c > 127 or c == 10 or chr(c).isalnum() else 32 for c in range(256)
 )
-LINES = "doc_id long, line_no int, line long, simhash long, text binary"
+LINES = "doc_id long, line_no int, line long, simhash long"
+
+
+#: For every byte, its bits as eight counters of a byte each.
+BITS_APART = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
 
 
 def _simhashes(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -32,30 +36,49 @@ def _simhashes(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     pairs = mixed(words[:-1] * np.uint64(3) + words[1:])
     inside = np.ones(len(pairs), bool)
     inside[bounds[1:-1] - 1] = False
-    starts = bounds[:-1] - np.arange(len(bounds) - 1)
-    votes = np.unpackbits(pairs[inside].view(np.uint8).reshape(-1, 8), axis=1).astype(np.int16) * 2 - 1
-    return np.packbits(np.add.reduceat(votes, starts, axis=0, dtype=np.int32) > 0, axis=1).view(np.int64).ravel()
+    octets = pairs[inside].view(np.uint8).reshape(-1, 8)
+    voters = np.diff(bounds) - 1
+    # A counter holds 255 votes, so longer lines are counted in parts.
+    parts = -(-voters // 255)
+    first = np.cumsum(parts) - parts
+    starts = np.repeat(np.cumsum(voters) - voters, parts) + (np.arange(parts.sum()) - np.repeat(first, parts)) * 255
+    counts = np.stack([np.add.reduceat(BITS_APART[octets[:, k]], starts) for k in range(8)], axis=1).view(np.uint8)
+    votes = np.add.reduceat(counts, first, axis=0, dtype=np.int64)
+    return np.packbits(2 * votes > voters[:, None], axis=1).view(np.int64).ravel()
+
+
+def _normal_lines(batch: pa.RecordBatch) -> tuple[list[int], list[int], list[bytes]]:
+    """Document, number and normalised text of every line that is long enough."""
+    docs, numbers, texts = [], [], []
+    for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for k, line in enumerate((value or b"").translate(NORMAL).split(b"\n")):
+            words = line.split()
+            if len(words) >= MIN_WORDS:
+                docs.append(doc_id)
+                numbers.append(k)
+                texts.append(b" ".join(words))
+    return docs, numbers, texts
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, rows=500, size=4 << 20):
-        docs, numbers, texts = [], [], []
-        for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            for k, line in enumerate((value or b"").split(b"\n")):
-                words = line.translate(NORMAL).split()
-                if len(words) >= MIN_WORDS:
-                    docs.append(doc_id)
-                    numbers.append(k)
-                    texts.append(b" ".join(words))
+        docs, numbers, texts = _normal_lines(batch)
         if not docs:
             continue
-        column = pa.array(texts, pa.binary())
-        words, bounds = text_words(column, fold_case=False)
+        words, bounds = text_words(pa.array(texts, pa.binary()), fold_case=False)
         place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
         line = np.add.reduceat(words * (2 * place.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)), bounds[:-1]).view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(line), pa.array(_simhashes(words, bounds)), column],
-            names=["doc_id", "line_no", "line", "simhash", "text"],
+            [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(line), pa.array(_simhashes(words, bounds))],
+            names=["doc_id", "line_no", "line", "simhash"],
+        )
+
+
+def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, rows=500, size=4 << 20):
+        docs, numbers, texts = _normal_lines(batch)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(texts, pa.binary())], names=["doc_id", "line_no", "text"]
         )
 
 
@@ -104,10 +127,10 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     """
     spark, path = docs.sparkSession, session.new_work_dir(docs.sparkSession, "lines")
     source = docs.select(F.col("doc_id").cast("long"), "text")
-    lines = source.select("doc_id", F.col("text").cast("binary")).mapInArrow(_lines, LINES)
+    coded = source.select("doc_id", F.col("text").cast("binary"))
 
     at = F.struct("doc_id", "line_no")
-    lines.select("line", "simhash", "doc_id", "line_no").write.parquet(f"{path}/places")
+    coded.mapInArrow(_lines, LINES).write.parquet(f"{path}/places")
     places = spark.read.parquet(f"{path}/places")
     places.groupBy("line").agg(F.min(at).alias("first"), F.min("simhash").alias("simhash"), F.count("*").alias("times")).write.parquet(f"{path}/distinct")
     distinct = spark.read.parquet(f"{path}/distinct")
@@ -125,9 +148,11 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
 
     # Texts are fetched only for lines in a pair, from where each first stands.
     wanted = pairs.select("line").union(pairs.select("line2")).distinct().join(distinct, "line").select("first.doc_id", "first.line_no", "line")
-    texts = lines.join(wanted.withColumnRenamed("line", "wanted"), ["doc_id", "line_no"]).select(F.col("wanted").alias("line"), "text").dropDuplicates(["line"])
+    texts = coded.mapInArrow(_line_texts, "doc_id long, line_no int, text binary").join(wanted.withColumnRenamed("line", "wanted"), ["doc_id", "line_no"]).select(F.col("wanted").alias("line"), "text").dropDuplicates(["line"])
     both = pairs.join(texts, "line").join(texts.select(F.col("line").alias("line2"), F.col("text").alias("text2")), "line2")
-    joined = components(both.select("line", "line2", "text", "text2").mapInArrow(_verified, "a long, b long"))
+    # Long lines take long to compare: their pairs are dealt out, however few they are.
+    dealt = both.select("line", "line2", "text", "text2").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "line", "line2")
+    joined = components(dealt.mapInArrow(_verified, "a long, b long"))
 
     grouped = distinct.join(joined, distinct["line"] == joined["node"], "left").select("line", "first", "times", F.coalesce("component", "line").alias("component"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("times").alias("times")).where("times > 1")

@@ -14,7 +14,7 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 #: Bytes hashed at once; longer input is cut at white space.
-SLICE = 1 << 21
+SLICE = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -99,5 +99,3 @@ def small_batches(batches, rows: int = 2000, size: int = 16 << 20):
                 step = (step + 1) // 2
             yield batch.slice(lo, step)
             lo += step
-
-
