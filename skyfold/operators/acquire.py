@@ -7,7 +7,7 @@ keys are set aside before batching.  Observation requests carry up to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfold.operators import ingest
@@ -174,12 +174,17 @@ def catalog_alias_ids(catalog: DataFrame) -> DataFrame:
 _OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 
+def _folded(key: Column) -> Column:
+    """Lower case whatever the position: a sigma that ends a word becomes the usual one."""
+    return F.translate(F.lower(key), "ς", "σ")
+
+
 def unknown_request_keys(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Unknown non-null requested keys with the catalog key they most likely meant."""
     unknown = unknown_requests(requests, catalog).where(F.col("city_key").isNotNull())
-    norm = F.lower(F.regexp_replace(F.col("city_key"), _OUTER_SPACE, ""))
+    norm = _folded(F.regexp_replace(F.col("city_key"), _OUTER_SPACE, ""))
     probes = unknown.withColumn("norm", norm)
-    cat = catalog.select(F.col("city_key").alias("cand"), F.col("city_key").alias("norm"))
+    cat = catalog.select(F.col("city_key").alias("cand"), _folded(F.col("city_key")).alias("norm"))
     matched = probes.join(cat, "norm", "left").groupBy("position", "city_key").agg(
         F.count("cand").alias("n"), F.min("cand").alias("cand")
     )

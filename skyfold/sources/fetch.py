@@ -43,7 +43,13 @@ class HttpTransport:
             body = err.read().decode("utf-8", errors="replace") if err.fp else None
             return err.code, body, None
         except Exception as err:
-            return None, None, f"{type(err).__name__}: {err}"
+            return None, None, self._without_key(f"{type(err).__name__}: {err}")
+
+    def _without_key(self, message: str) -> str:
+        """An error text can quote the url; the key must not land in a table with it."""
+        for key in (urllib.parse.quote(self.api_key), self.api_key) if self.api_key else ():
+            message = message.replace(key, "***")
+        return message
 
 
 def fetch_responses(
