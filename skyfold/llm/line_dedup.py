@@ -101,12 +101,26 @@ def edit_distance(left: str, right: str) -> int:
     return score
 
 
+def _equal_start(a: np.ndarray, b: np.ndarray) -> int:
+    size = min(len(a), len(b))
+    other = a[:size] != b[:size]
+    return int(other.argmax()) if other.any() else size
+
+
+def without_equal_ends(left: str, right: str) -> tuple[str, str]:
+    """Cut off the start and end that both texts share; their edit distance stays the same."""
+    a, b = (np.frombuffer(t.encode("utf-32-le", "surrogatepass"), np.uint32) for t in (left, right))
+    head = _equal_start(a, b)
+    tail = _equal_start(a[head:][::-1], b[head:][::-1])
+    return left[head : len(left) - tail], right[head : len(right) - tail]
+
+
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for a, b, left, right in zip(*(batch.column(i).to_pylist() for i in range(4))):
             x, y = left.decode("utf-8", "replace"), right.decode("utf-8", "replace")
-            if 100 * edit_distance(x, y) <= (100 - SIMILARITY) * max(len(x), len(y)):
+            if 100 * edit_distance(*without_equal_ends(x, y)) <= (100 - SIMILARITY) * max(len(x), len(y)):
                 out.append((a, b))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=["a", "b"])

@@ -164,6 +164,17 @@ def test_edit_distance():
     for _ in range(300):
         a, b = ("".join(r.choice("abc") for _ in range(r.randrange(9))) for _ in range(2))
         assert line_dedup.edit_distance(a, b) == plain(a, b)
+        assert line_dedup.edit_distance(*line_dedup.without_equal_ends(a, b)) == plain(a, b)
+
+
+def test_simhash_is_a_majority_vote_of_word_pairs():
+    r = np.random.default_rng(3)
+    sizes = [5, 2, 256, 257, 900]
+    words, bounds = r.integers(0, 1 << 63, sum(sizes), np.uint64), np.concatenate(([0], np.cumsum(sizes)))
+    for got, a, b in zip(line_dedup._simhashes(words, bounds), bounds, bounds[1:]):
+        pairs = line_dedup.mixed(words[a : b - 1] * np.uint64(3) + words[a + 1 : b])
+        votes = np.unpackbits(pairs.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=int)
+        assert got == np.packbits(2 * votes > len(pairs)).view(np.int64)[0]
 
 
 def test_near_equal_lines_are_kept_once(spark):
