@@ -7,7 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfold import session
@@ -126,6 +126,52 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=["a", "b"])
 
 
+def _near(left: str, right: str) -> Column:
+    return F.bit_count(F.col(left).bitwiseXOR(F.col(right))) <= DISTANCE
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("line", "line2").alias("a"), F.greatest("line", "line2").alias("b")).distinct()
+
+
+def _pairs_with_ends(candidates: DataFrame) -> DataFrame:
+    """Pairs of each line with the first and the last line of its keys."""
+    line = F.struct("line", "simhash")
+    ends = candidates.groupBy("key").agg(F.array(F.min(line), F.max(line)).alias("ends"))
+    pairs = candidates.join(ends, "key").select("line", "simhash", F.explode("ends").alias("end"))
+    pairs = pairs.select("line", "simhash", F.col("end.line").alias("line2"), F.col("end.simhash").alias("simhash2"))
+    return _ordered(pairs.where((F.col("line") != F.col("line2")) & _near("simhash", "simhash2")))
+
+
+def _pairs_apart(candidates: DataFrame, joined: DataFrame) -> DataFrame:
+    """All near pairs that ``joined`` (node, component) doesn't connect yet.
+
+    Of two such lines at least one lies outside the largest component of their
+    key, so the members of a large family are never paired with each other.
+    """
+    sized = joined.join(joined.groupBy("component").agg(F.count("*").alias("size")), "component")
+    placed = candidates.join(sized, F.col("line") == F.col("node"), "left").select(
+        "key", "line", "simhash", F.coalesce("component", "line").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
+    )
+    largest = placed.groupBy("key").agg(
+        F.max(F.struct("size", "component"))["component"].alias("largest"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    split = placed.join(largest.where("low < high").select("key", "largest"), "key")
+    outside = split.where("component != largest").select(
+        "key", *(F.col(c).alias(f"{c}2") for c in ("line", "simhash", "component"))
+    )
+    return _ordered(split.join(outside, "key").where((F.col("component") != F.col("component2")) & _near("simhash", "simhash2")))
+
+
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs a, b whose texts have the edit similarity of a link."""
+    right = texts.select(F.col("line").alias("b"), F.col("text").alias("text2"))
+    both = pairs.join(texts.withColumnRenamed("line", "a"), "a").join(right, "b").select("a", "b", "text", "text2")
+    # Long lines take long to compare: their pairs are dealt out, however few they are.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return both.repartition(tasks, "a", "b").mapInArrow(_verified, "a long, b long")
+
+
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """Remove every line that nearly equals an earlier one, in its own or another document.
 
@@ -154,19 +200,24 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     blocks = [F.shiftrightunsigned("simhash", a).bitwiseAND(F.lit((1 << (b - a)) - 1)) for a, b in zip(edges, edges[1:])]
     keys = [F.shiftleft(F.shiftleft(blocks[i], 13).bitwiseOR(blocks[j]), 4).bitwiseOR(F.lit(k)) for k, (i, j) in enumerate(combinations(range(BLOCKS), 2))]
     keyed = distinct.select("line", "simhash", F.explode(F.array(*keys)).alias("key"))
-    other = keyed.select("key", F.col("line").alias("line2"), F.col("simhash").alias("simhash2"))
-    near = F.bit_count(F.col("simhash").bitwiseXOR(F.col("simhash2"))) <= DISTANCE
-    pairs = keyed.join(other, "key").where((F.col("line") < F.col("line2")) & near).select("line", "line2").distinct()
-    pairs.write.parquet(f"{path}/pairs")
-    pairs = spark.read.parquet(f"{path}/pairs")
-
-    # Texts are fetched only for lines in a pair, from where each first stands.
-    wanted = pairs.select("line").union(pairs.select("line2")).distinct().join(distinct, "line").select("first.doc_id", "first.line_no", "line")
-    texts = coded.mapInArrow(_line_texts, "doc_id long, line_no int, text binary").join(wanted.withColumnRenamed("line", "wanted"), ["doc_id", "line_no"]).select(F.col("wanted").alias("line"), "text").dropDuplicates(["line"])
-    both = pairs.join(texts, "line").join(texts.select(F.col("line").alias("line2"), F.col("text").alias("text2")), "line2")
-    # Long lines take long to compare: their pairs are dealt out, however few they are.
-    dealt = both.select("line", "line2", "text", "text2").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "line", "line2")
-    joined = components(dealt.mapInArrow(_verified, "a long, b long"))
+    other = keyed.select(*(F.col(c).alias(f"{c}2") for c in keyed.columns))
+    near_other = (F.col("key") == F.col("key2")) & (F.col("line") != F.col("line2")) & _near("simhash", "simhash2")
+    keyed.join(other, near_other, "left_semi").write.parquet(f"{path}/near")
+    candidates = spark.read.parquet(f"{path}/near")
+
+    # Texts are fetched only for lines with a near one, from where each first stands.
+    wanted = candidates.select("line").distinct().join(distinct, "line").select("first.doc_id", "first.line_no", F.col("line"))
+    texts = coded.mapInArrow(_line_texts, "doc_id long, line_no int, text binary").join(wanted, ["doc_id", "line_no"]).select("line", "text").dropDuplicates(["line"])
+    texts.write.parquet(f"{path}/texts")
+    texts = spark.read.parquet(f"{path}/texts")
+
+    # Most families hang together by two of their lines, which saves comparing all with all.
+    _similar(_pairs_with_ends(candidates), texts).write.parquet(f"{path}/links")
+    joined = components(spark.read.parquet(f"{path}/links"))
+    _similar(_pairs_apart(candidates, joined), texts).write.parquet(f"{path}/more-links")
+    more = spark.read.parquet(f"{path}/more-links")
+    if not more.isEmpty():
+        joined = components(joined.toDF("a", "b").unionByName(more))
 
     grouped = distinct.join(joined, distinct["line"] == joined["node"], "left").select("line", "first", "times", F.coalesce("component", "line").alias("component"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("times").alias("times")).where("times > 1")

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,6 +188,28 @@ def test_near_equal_lines_are_kept_once(spark):
     assert (got[6].n_removed, got[7].text) == (0, "")
 
 
+def test_line_families_equal_all_pairs(spark):
+    """Chains of small changes, whose ends are too far apart to be linked directly."""
+    r, texts = random.Random(8), []
+    for family in range(4):
+        words = prose(50 + family, 120).split()
+        for _ in range(30):
+            words[r.randrange(120)] = f"w{'abcdefghij'[r.randrange(10)] * r.randrange(1, 9)}"
+            texts.append(re.sub("[0-9]", "0", " ".join(words)))
+    r.shuffle(texts)
+    words, bounds = line_dedup.text_words(pa.array([t.encode() for t in texts], pa.binary()), fold_case=True)
+    hashes = [int(h) & (1 << 64) - 1 for h in line_dedup._simhashes(words, bounds)]
+    group = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts[:i]):
+            if (hashes[i] ^ hashes[j]).bit_count() <= 3 and 10 * line_dedup.edit_distance(a, b) <= max(len(a), len(b)):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    got = {x.doc_id: x.n_removed for x in line_dedup.dedup_lines(table(spark, texts)).collect()}
+    assert got == {i: int(g != i) for i, g in enumerate(group)}
+    assert 4 < len(set(group)) < len(texts)
+
+
 def test_rates_meet_targets(spark):
     r = random.Random(4)
     texts, labels = list(ODD), []
