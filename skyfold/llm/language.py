@@ -68,13 +68,14 @@ class KernelClassifier:
         """Kernel ridge regression on the Nyström approximation of the kernel.
 
         ``texts`` should be of passage size; landmarks are taken in turn from each language.
+        Only the landmarks' n-grams are kept, those of the other rows a batch at a time.
         """
         languages = sorted(set(labels))
-        rows = _scaled(np.concatenate([m for m, _ in presence(texts)]))
         seen: Counter[str] = Counter()
         turn = [(seen.update([x]) or seen[x], x) for x in labels]
-        chosen = rows[sorted(range(len(labels)), key=turn.__getitem__)[:landmarks]]
-        kernel, among = rows @ chosen.T, chosen @ chosen.T
+        first = sorted(range(len(labels)), key=turn.__getitem__)[:landmarks]
+        chosen = np.concatenate([_scaled(found) for found, _ in presence([texts[k] for k in first])])
+        kernel, among = np.concatenate([_scaled(found) @ chosen.T for found, _ in presence(texts)]), chosen @ chosen.T
         target = np.where(np.array(labels)[:, None] == np.array(languages), 1.0, -1.0)
         # Each language counts the same, however many rows it has.
         weight = (1 / (target > 0).sum(axis=0))[[languages.index(x) for x in labels]] * len(labels) / len(languages)
