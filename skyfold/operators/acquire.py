@@ -76,9 +76,12 @@ def forecast_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def request_urls(
-    requests: DataFrame, catalog: DataFrame, base_url: str = DEFAULT_BASE_URL
+    requests: DataFrame, catalog: DataFrame, base_url: str = DEFAULT_BASE_URL, first_id: int = 0
 ) -> DataFrame:
-    """Planned requests of both feeds: ``request_id, feed, url`` (no credentials)."""
+    """Planned requests of both feeds: ``request_id, feed, url`` (no credentials).
+
+    Ids count up from ``first_id``: even steps for batches, odd ones for forecasts.
+    """
     obs = observation_requests(requests, catalog).select(
         F.lit(ingest.OBSERVATION_FEED).alias("feed"),
         F.col("batch_no").alias("n"),
@@ -90,7 +93,25 @@ def request_urls(
         F.format_string(f"{base_url}/forecast?id=%d&units=metric", F.col("city_id")).alias("url"),
     )
     return obs.unionByName(fc).select(
-        F.xxhash64("feed", "n").alias("request_id"), "feed", "url"
+        (2 * F.col("n") + F.when(F.col("feed") == ingest.FORECAST_FEED, 1).otherwise(0) + F.lit(first_id))
+        .cast("long").alias("request_id"),
+        "feed", "url",
+    )
+
+
+def requests_to_retry(responses: DataFrame) -> DataFrame:
+    """Requests whose newest response has no usable body, with the failures since the last usable one."""
+    at = F.struct("fetched_at", "request_id")
+    seen = ingest.with_parsed(responses).select(
+        "feed", "url", at.alias("at"), "status",
+        F.coalesce(ingest.is_ok(F.col("status")) & F.col("parsed"), F.lit(False)).alias("usable"),
+    )
+    good = seen.where("usable").groupBy("feed", "url").agg(F.max("at").alias("good"))
+    failed = seen.join(good, ["feed", "url"], "left").where(F.col("good").isNull() | (F.col("at") > F.col("good")))
+    return failed.groupBy("feed", "url").agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.max("good.fetched_at").alias("last_usable_at"),
+        F.max_by("status", "at").alias("last_status"),
     )
 
 

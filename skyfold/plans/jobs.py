@@ -16,6 +16,7 @@ each row exactly once and a failed run never disturbs earlier runs.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from skyfold import session
 from skyfold.operators import extract, ingest, reports
 from skyfold.operators.reports import AsOf
 from skyfold.plans import storage
-from skyfold.schemas import FORECAST_NAMES, OBSERVATION_NAMES
+from skyfold.schemas import FORECAST_NAMES, OBSERVATION_NAMES, RESPONSE_SCHEMA
 from skyfold.sources import csv_extract
 
 FEEDS = {
@@ -79,9 +80,7 @@ def run_extract(
 
 def read_extract(spark: SparkSession, out: RunOutput) -> DataFrame:
     """The published extract of a run, typed."""
-    root = out.extract_path.rsplit("/", 1)[0]
-    df = csv_extract.read_runs(spark, out.feed, root)
-    return df.where(F.col("run_id") == out.run_id).drop("run_id")
+    return csv_extract.read_extract_files(spark, out.feed, [out.extract_path])
 
 
 def read_rejects(spark: SparkSession, out: RunOutput) -> DataFrame:
@@ -120,6 +119,7 @@ def plan_requests(
     root: str,
     run_id: str,
     base_url: str | None = None,
+    first_id: int = 0,
 ) -> tuple[DataFrame, DataFrame]:
     """Publish a run's planned requests and set its unknown city keys aside.
 
@@ -133,7 +133,7 @@ def plan_requests(
     planned_path = f"{root.rstrip('/')}/requests/run_id={run_id}"
     unknown_path = f"{root.rstrip('/')}/rejects/requests/run_id={run_id}"
     if not session.path_exists(spark, planned_path):
-        urls = acquire.request_urls(requests, catalog, base_url or acquire.DEFAULT_BASE_URL)
+        urls = acquire.request_urls(requests, catalog, base_url or acquire.DEFAULT_BASE_URL, first_id)
         storage.publish_parquet(spark, urls, planned_path)
     if not session.path_exists(spark, unknown_path):
         unknown = acquire.unknown_requests(requests, catalog).select(
@@ -150,6 +150,46 @@ def plan_requests(
     return spark.read.parquet(planned_path), spark.read.parquet(unknown_path)
 
 
+# From the city list to an extract -------------------------------------------
+
+
+def next_request_id(spark: SparkSession, landed_root: str) -> int:
+    """An id above those of all responses landed under a folder."""
+    if not session.path_exists(spark, landed_root):
+        return 0
+    landed = spark.read.schema("request_id long").option("recursiveFileLookup", "true").parquet(landed_root)
+    last = landed.agg(F.max("request_id")).first()[0]
+    return 0 if last is None else last + 1
+
+
+def collect_feed(
+    spark: SparkSession,
+    requests: DataFrame,
+    catalog: DataFrame,
+    feed: str,
+    root: str,
+    run_id: str,
+    fetch: Callable[[DataFrame], DataFrame],
+    base_url: str | None = None,
+) -> RunOutput:
+    """Plan a feed's requests for the cities, fetch and land the responses, and publish the extract.
+
+    ``fetch`` turns planned requests (request_id, feed, url) into responses,
+    for example ``sources.fetch.fetch_responses`` with a transport.  The plan
+    lies under ``<root>/plans/<feed>``, the responses under
+    ``<root>/responses/<feed>/run_id=<run>``.  A restart with the same run id
+    goes on after the last finished step, so landed responses are never
+    fetched again.
+    """
+    root = root.rstrip("/")
+    landed = f"{root}/responses/{feed}/run_id={run_id}"
+    if not session.path_exists(spark, landed):
+        first_id = next_request_id(spark, f"{root}/responses")
+        planned, _ = plan_requests(spark, requests, catalog, f"{root}/plans/{feed}", run_id, base_url, first_id)
+        storage.publish_parquet(spark, fetch(planned.where(F.col("feed") == feed)), landed)
+    return run_extract(spark, spark.read.schema(RESPONSE_SCHEMA).parquet(landed), feed, root, run_id)
+
+
 # Incremental ingest -------------------------------------------------------
 
 
@@ -175,9 +215,11 @@ def ingest_new_responses(
 
     Landing order is ``request_id``, so a response fetched long ago but
     landed late still lies above the mark.  The increment's rows and rejects
-    are published as ``increment=<mark>_<last id>``; the folder names are the
-    mark store, so a crash before the commit simply reruns the same
-    increment, and a rerun with the same mark recomputes the same rows.
+    are published as ``increment=<mark>_<last id>``, rejects first.  The names
+    of the facts folders are the mark store, so a crash before that last step
+    reruns the increment.  A rerun from an earlier mark replaces the
+    increments after it; a mark in the middle of a stored increment is refused
+    when that would store some of its rows twice.
     """
     if mark is None:
         mark = stored_mark(spark, state_root)
@@ -187,33 +229,44 @@ def ingest_new_responses(
     lo = -1 if mark is None else mark
     if last is None:
         return spark.createDataFrame([], extract.kept_observations(extract.checked_observations(new)).schema)
+    split = [(a, b) for a, b in live_increments(spark, state_root) if a < lo < b < last]
+    if split:
+        raise ValueError(f"mark {lo} lies inside the stored increment {split[0]}; start at one of its ends")
     name = f"increment={lo}_{last}"
     bounded = new.where(F.col("request_id") <= last)
     facts = f"{state_root.rstrip('/')}/facts/{name}"
     rej = f"{state_root.rstrip('/')}/rejects/{name}"
-    if not session.path_exists(spark, facts) or not session.path_exists(spark, rej):
+    if not session.path_exists(spark, facts):
         checked, work = storage.land(spark, extract.checked_all(bounded, ingest.OBSERVATION_FEED), "increment")
         try:
-            if not session.path_exists(spark, facts):
-                storage.publish_parquet(spark, extract.kept_observations(checked), facts)
             if not session.path_exists(spark, rej):
                 storage.publish_parquet(spark, extract.rejects_of(checked), rej)
+            storage.publish_parquet(spark, extract.kept_observations(checked), facts)
         finally:
             session.delete_own_path(spark, work)
     return spark.read.parquet(facts)
 
 
-def read_increments(spark: SparkSession, state_root: str) -> DataFrame:
-    """Every committed increment's rows (without the increment folder)."""
-    return spark.read.parquet(f"{state_root.rstrip('/')}/facts").drop("increment")
+def live_increments(spark: SparkSession, state_root: str) -> list[tuple[int, int]]:
+    """Committed increments that no longer one covers, as after a rerun from an earlier mark."""
+    found = _increments(spark, state_root)
+    return [(a, b) for a, b in found if not any((c, d) != (a, b) and c <= a and b <= d for c, d in found)]
+
 
+def read_increments(spark: SparkSession, state_root: str, part: str = "facts") -> DataFrame:
+    """The rows (``facts`` or ``rejects``) of all committed increments, each once."""
+    root = f"{state_root.rstrip('/')}/{part}"
+    return spark.read.parquet(*[f"{root}/increment={a}_{b}" for a, b in live_increments(spark, state_root)])
 
-def new_responses_ingest(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
-    """Next increment of the observation extract for a state folder (fresh: everything)."""
+
+def new_responses_ingest(
+    spark: SparkSession, tables_dir: str, state_root: str | None = None, mark: int | None = None
+) -> DataFrame:
+    """Observation extract of the responses after ``mark``, by default the stored one (fresh: everything)."""
     from skyfold.sources.tables import responses
 
     state_root = state_root or session.new_work_dir(spark, "ingest-state")
-    return ingest_new_responses(spark, responses(spark, tables_dir), state_root)
+    return ingest_new_responses(spark, responses(spark, tables_dir), state_root, mark)
 
 
 # Reports ------------------------------------------------------------------

@@ -29,6 +29,11 @@ def forecast_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acquire.forecast_requests(read_table(spark, tables_dir, "city_requests"), read_table(spark, tables_dir, "city_ids"))
 
 
+def requests_to_retry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests to send again, with how long they have been failing."""
+    return acquire.requests_to_retry(read_table(spark, tables_dir, "responses"))
+
+
 def unknown_request_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unknown non-null requested keys with the catalog key they most likely meant."""
     return acquire.unknown_request_keys(read_table(spark, tables_dir, "city_requests"), read_table(spark, tables_dir, "city_ids"))

@@ -55,7 +55,7 @@ class HttpTransport:
 def fetch_responses(
     requests: DataFrame,
     transport,
-    partitions: int | None = None,
+    partitions: int = 16,
     max_in_flight: int = 10,
 ) -> DataFrame:
     """One landed response per planned request (``request_id, feed, url`` + answer)."""
@@ -79,8 +79,7 @@ def fetch_responses(
                     }
                 )
 
-    spread = requests.repartition(partitions) if partitions else requests
-    return spread.mapInPandas(run, RESPONSE_SCHEMA)
+    return requests.repartition(partitions).mapInPandas(run, RESPONSE_SCHEMA)
 
 
 def fetch_and_land(spark, requests: DataFrame, transport, path: str, **options) -> DataFrame:

@@ -1,6 +1,7 @@
 """Restartable jobs: idempotent refreshes, the incremental law, restarts and upserts."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -40,6 +41,39 @@ def test_incremental_ingest_law(spark, tables_dir):
     assert jobs.ingest_new_responses(spark, resp, state).count() == 0
 
 
+def test_rerun_after_more_responses_stores_rows_once(spark, tables_dir):
+    resp = read_table(spark, tables_dir, "responses")
+    low, mid = (int(x) for x in resp.where("feed = 'current_weather'").agg(F.percentile_approx("request_id", [0.3, 0.6])).first()[0])
+    state = session.new_work_dir(spark, "test-rerun")
+    for cut in (low, mid):
+        jobs.ingest_new_responses(spark, resp.where(F.col("request_id") <= cut), state)
+    jobs.ingest_new_responses(spark, resp, state, mark=low)
+    assert_same(jobs.read_increments(spark, state).collect(), extract.observation_extract(resp).collect(), "facts")
+    rejects = extract.rejects(resp).where("feed = 'current_weather'").count()
+    assert jobs.read_increments(spark, state, "rejects").count() == rejects
+
+
+def test_collection_goes_from_cities_to_extract(spark):
+    """Two runs with a made-up provider: ids rise, an empty name stays, unknown cities are set aside."""
+    from tests.fixtures import GOLDEN_OBSERVATION
+
+    record = json.dumps(GOLDEN_OBSERVATION | {"name": ""})
+    req = spark.createDataFrame([(0, "a"), (1, "nowhere"), (2, None)], "position long, city_key string")
+    cat = spark.createDataFrame([("a", 7)], "city_key string, city_id long")
+    root, last = session.new_work_dir(spark, "test-collection"), -1
+
+    def fetch(planned):
+        return planned.select("*", F.current_timestamp().alias("fetched_at"), F.lit(200).alias("status"),
+                              F.lit(f'{{"list":[{record}]}}').alias("body"), F.lit(None).cast("string").alias("error"))
+
+    for run in ("20251201T000000000", "20251202T000000000"):
+        out = jobs.collect_feed(spark, req, cat, "current_weather", root, run, fetch)
+        assert [r.city_name for r in jobs.read_extract(spark, out).collect()] == [""]
+        ids = [r.request_id for r in spark.read.parquet(f"{root}/responses/current_weather/run_id={run}").collect()]
+        assert len(ids) == 1 and ids[0] > last
+        last = ids[0]
+
+
 def test_restarted_run_writes_each_row_once(spark, tables_dir):
     resp = read_table(spark, tables_dir, "responses")
     root = session.new_work_dir(spark, "test-run")
