@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -16,47 +15,75 @@ from skyfold.llm.words import LOWER, mixed, small_batches, text_words
 
 #: Lines of fewer words are left alone.
 MIN_WORDS = 5
-#: Bits in which two SimHashes may differ.  Of BLOCKS blocks at least two are then equal.
-DISTANCE, BLOCKS = 3, 5
+#: Lines of fewer bytes only count as repeats when equal: there, one letter or digit can change the meaning.
+SHORT = 20
+#: Bytes of an n-gram.  Lines are compared when all ROWS minima of one of BANDS bands of their sketches are equal.
+GRAM, ROWS, BANDS = 5, 5, 24
 #: Least edit similarity of a link, in percent.
 SIMILARITY = 90
-#: Lower-cases A-Z, makes all digits alike and turns ASCII punctuation into spaces; line ends stay.
-NORMAL = bytes(
-    48 if 48 <= c <= 57 else int(LOWER[c]) if c > 127 or c == 10 or chr(c).isalnum() else 32 for c in range(256)
-)
-LINES = "doc_id long, line_no int, line long, simhash long"
+#: Lower-cases A-Z and turns ASCII punctuation into spaces; line ends stay.
+PLAIN = bytes(int(LOWER[c]) if c > 127 or c == 10 or chr(c).isalnum() else 32 for c in range(256))
+#: The same, with all digits alike.
+NORMAL = bytes(48 if 48 <= c <= 57 else PLAIN[c] for c in range(256))
+LINES = "doc_id long, line_no int, line long, size int, bands array<int>"
 
 
-#: For every byte, its bits as eight counters of a byte each.
-BITS_APART = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
+def sketches(texts: list[bytes]) -> np.ndarray:
+    """MinHash sketches: two texts agree in a place as often as their n-grams overlap (Jaccard).
 
-
-def _simhashes(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """64 majority votes over the bits of each line's word pairs, which few other lines share."""
-    pairs = mixed(words[:-1] * np.uint64(3) + words[1:])
-    inside = np.ones(len(pairs), bool)
-    inside[bounds[1:-1] - 1] = False
-    octets = pairs[inside].view(np.uint8).reshape(-1, 8)
-    voters = np.diff(bounds) - 1
-    # A counter holds 255 votes, so longer lines are counted in parts.
-    parts = -(-voters // 255)
-    first = np.cumsum(parts) - parts
-    starts = np.repeat(np.cumsum(voters) - voters, parts) + (np.arange(parts.sum()) - np.repeat(first, parts)) * 255
-    counts = np.stack([np.add.reduceat(BITS_APART[octets[:, k]], starts) for k in range(8)], axis=1).view(np.uint8)
-    votes = np.add.reduceat(counts, first, axis=0, dtype=np.int64)
-    return np.packbits(2 * votes > voters[:, None], axis=1).view(np.int64).ravel()
+    Each n-gram is hashed into one place of the sketch, which keeps the least
+    hash; texts that leave places empty are hashed again, until all are filled.
+    Every text needs at least GRAM bytes.
+    """
+    places = ROWS * BANDS
+    data = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64)
+    sizes = np.array([len(t) for t in texts])
+    grams = np.zeros(len(data) - GRAM + 1, np.uint64)
+    for k in range(GRAM):
+        grams = grams << np.uint64(8) | data[k : k + len(grams)]
+    text = np.repeat(np.arange(len(texts)), sizes)
+    inside = np.arange(len(grams)) + GRAM <= np.cumsum(sizes)[text[: len(grams)]]
+    grams, text = grams[inside], text[: len(grams)][inside]
+    empty = np.uint64((1 << 64) - 1)
+    least = np.full((len(texts), places), empty)
+    turn, gaps = 0, np.arange(len(texts))
+    while len(grams):
+        codes = mixed(grams + np.uint64(turn << 40))
+        place = (codes >> np.uint64(32)) * np.uint64(places) >> np.uint64(32)
+        np.minimum.at(least.ravel(), text * places + place.astype(np.int64), np.uint64(turn << 32) | codes & np.uint64(0xFFFFFFFF))
+        gaps = gaps[(least[gaps] == empty).any(axis=1)]
+        unfilled = np.zeros(len(texts), bool)
+        unfilled[gaps] = True
+        left = unfilled[text]
+        grams, text, turn = grams[left], text[left], turn + 1
+        if turn == 8:  # what still has gaps is short or repeats itself; repeats change nothing
+            order = np.lexsort((grams, text))
+            grams, text = grams[order], text[order]
+            new = (np.diff(text, prepend=-1) != 0) | (np.diff(grams, prepend=grams[:1]) != 0)
+            grams, text = grams[new], text[new]
+    return least
+
+
+def _bands(texts: list[bytes]) -> np.ndarray:
+    """One hash for each band of the texts' sketches."""
+    least = sketches(texts).reshape(len(texts), BANDS, ROWS)
+    total = np.zeros((len(texts), BANDS), np.uint64)
+    for k in range(ROWS):
+        total = mixed(total * np.uint64(3) + least[:, :, k])
+    return (total >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def _normal_lines(batch: pa.RecordBatch) -> tuple[list[int], list[int], list[bytes]]:
     """Document, number and normalised text of every line that is long enough."""
     docs, numbers, texts = [], [], []
     for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-        for k, line in enumerate((value or b"").translate(NORMAL).split(b"\n")):
-            words = line.split()
-            if len(words) >= MIN_WORDS:
+        plain = (value or b"").translate(PLAIN)
+        for k, (line, exact) in enumerate(zip(plain.translate(NORMAL).split(b"\n"), plain.split(b"\n"))):
+            text = b" ".join(line.split())
+            if text.count(b" ") + 1 >= MIN_WORDS:
                 docs.append(doc_id)
                 numbers.append(k)
-                texts.append(b" ".join(words))
+                texts.append(text if len(text) >= SHORT else b" ".join(exact.split()))
     return docs, numbers, texts
 
 
@@ -68,9 +95,14 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, bounds = text_words(pa.array(texts, pa.binary()), fold_case=False)
         place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
         line = np.add.reduceat(words * (2 * place.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)), bounds[:-1]).view(np.int64)
+        long = np.array([len(t) >= SHORT for t in texts])
+        bands = _bands([t for t in texts if len(t) >= SHORT]) if long.any() else np.empty(0, np.int32)
+        ends = np.concatenate(([0], np.cumsum(long * BANDS))).astype(np.int32)
+        sizes = [len(t.decode("utf-8", "replace")) for t in texts]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(line), pa.array(_simhashes(words, bounds))],
-            names=["doc_id", "line_no", "line", "simhash"],
+            [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(line), pa.array(sizes, pa.int32()),
+             pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.ravel()))],
+            names=["doc_id", "line_no", "line", "size", "bands"],
         )
 
 
@@ -82,8 +114,11 @@ def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def edit_distance(left: str, right: str) -> int:
-    """Levenshtein distance, with a column of the table as bits of two integers."""
+def edit_distance(left: str, right: str, most: int | None = None) -> int:
+    """Levenshtein distance, with a column of the table as bits of two integers.
+
+    With ``most``, counting stops once the distance must be greater, at some number above it.
+    """
     places: dict[str, int] = {}
     for k, char in enumerate(left):
         places[char] = places.get(char, 0) | 1 << k
@@ -91,11 +126,15 @@ def edit_distance(left: str, right: str) -> int:
     if not left:
         return len(right)
     up, down = full, 0
+    limit = (most or 0) + len(right)
     for char in right:
         equal = places.get(char, 0)
         across = (((equal & up) + up) ^ up) | equal | down
         rise, fall = (down | ~(across | up)) & full, up & across
         score += bool(rise & top) - bool(fall & top)
+        limit -= 1  # each further letter lowers the score by one at most
+        if most is not None and score > limit:
+            return score
         rise, fall = (rise << 1 | 1) & full, fall << 1 & full
         up, down = (fall | ~((equal | down) | rise)) & full, rise & (equal | down)
     return score
@@ -115,19 +154,28 @@ def without_equal_ends(left: str, right: str) -> tuple[str, str]:
     return left[head : len(left) - tail], right[head : len(right) - tail]
 
 
+def _letters_apart(left: str, right: str) -> int:
+    """A quick lower bound of the edit distance, from how often each letter occurs."""
+    a, b = (np.bincount(np.frombuffer(t.encode("utf-32-le", "surrogatepass"), np.uint32) & 127, minlength=128) for t in (left, right))
+    return int(max(np.maximum(a - b, 0).sum(), np.maximum(b - a, 0).sum()))
+
+
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for a, b, left, right in zip(*(batch.column(i).to_pylist() for i in range(4))):
             x, y = left.decode("utf-8", "replace"), right.decode("utf-8", "replace")
-            if 100 * edit_distance(*without_equal_ends(x, y)) <= (100 - SIMILARITY) * max(len(x), len(y)):
+            most = (100 - SIMILARITY) * max(len(x), len(y)) // 100
+            x, y = without_equal_ends(x, y)
+            if _letters_apart(x, y) <= most and edit_distance(x, y, most) <= most:
                 out.append((a, b))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=["a", "b"])
 
 
 def _near(left: str, right: str) -> Column:
-    return F.bit_count(F.col(left).bitwiseXOR(F.col(right))) <= DISTANCE
+    """Whether two lengths allow the edit similarity of a link."""
+    return 100 * F.abs(F.col(left) - F.col(right)) <= (100 - SIMILARITY) * F.greatest(left, right)
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -136,11 +184,11 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 
 def _pairs_with_ends(candidates: DataFrame) -> DataFrame:
     """Pairs of each line with the first and the last line of its keys."""
-    line = F.struct("line", "simhash")
+    line = F.struct("line", "size")
     ends = candidates.groupBy("key").agg(F.array(F.min(line), F.max(line)).alias("ends"))
-    pairs = candidates.join(ends, "key").select("line", "simhash", F.explode("ends").alias("end"))
-    pairs = pairs.select("line", "simhash", F.col("end.line").alias("line2"), F.col("end.simhash").alias("simhash2"))
-    return _ordered(pairs.where((F.col("line") != F.col("line2")) & _near("simhash", "simhash2")))
+    pairs = candidates.join(ends, "key").select("line", "size", F.explode("ends").alias("end"))
+    pairs = pairs.select("line", "size", F.col("end.line").alias("line2"), F.col("end.size").alias("size2"))
+    return _ordered(pairs.where((F.col("line") != F.col("line2")) & _near("size", "size2")))
 
 
 def _pairs_apart(candidates: DataFrame, joined: DataFrame) -> DataFrame:
@@ -149,18 +197,18 @@ def _pairs_apart(candidates: DataFrame, joined: DataFrame) -> DataFrame:
     Of two such lines at least one lies outside the largest component of their
     key, so the members of a large family are never paired with each other.
     """
-    sized = joined.join(joined.groupBy("component").agg(F.count("*").alias("size")), "component")
+    sized = joined.join(joined.groupBy("component").agg(F.count("*").alias("members")), "component")
     placed = candidates.join(sized, F.col("line") == F.col("node"), "left").select(
-        "key", "line", "simhash", F.coalesce("component", "line").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
+        "key", "line", "size", F.coalesce("component", "line").alias("component"), F.coalesce("members", F.lit(1)).alias("members")
     )
     largest = placed.groupBy("key").agg(
-        F.max(F.struct("size", "component"))["component"].alias("largest"), F.min("component").alias("low"), F.max("component").alias("high")
+        F.max(F.struct("members", "component"))["component"].alias("largest"), F.min("component").alias("low"), F.max("component").alias("high")
     )
     split = placed.join(largest.where("low < high").select("key", "largest"), "key")
     outside = split.where("component != largest").select(
-        "key", *(F.col(c).alias(f"{c}2") for c in ("line", "simhash", "component"))
+        "key", *(F.col(c).alias(f"{c}2") for c in ("line", "size", "component"))
     )
-    return _ordered(split.join(outside, "key").where((F.col("component") != F.col("component2")) & _near("simhash", "simhash2")))
+    return _ordered(split.join(outside, "key").where((F.col("component") != F.col("component2")) & _near("size", "size2")))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -176,9 +224,11 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     """Remove every line that nearly equals an earlier one, in its own or another document.
 
     Lines are compared in lower case, without punctuation and with all digits
-    alike.  Lines are linked when their SimHashes differ in at most 3 of 64 bits
-    and their edit similarity is 90 % or more; of each connected group the
-    first by doc_id and line stays.  Lines of under five words are left alone.
+    alike.  Lines are linked when their edit similarity is 90 % or more; of each
+    connected group the first by doc_id and line stays.  Near lines are found
+    by MinHash over character n-grams, which can miss some whose changes are
+    many and scattered.  Lines of under 20 bytes are only repeats when equal,
+    digits included; lines of under five words are left alone.
 
     Returns doc_id, text (the lines that stay), n_lines and n_removed.  Null
     texts stay null with no lines; rows of a repeated doc_id lose the same
@@ -192,16 +242,13 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     at = F.struct("doc_id", "line_no")
     coded.mapInArrow(_lines, LINES).write.parquet(f"{path}/places")
     places = spark.read.parquet(f"{path}/places")
-    places.groupBy("line").agg(F.min(at).alias("first"), F.min("simhash").alias("simhash"), F.count("*").alias("times")).write.parquet(f"{path}/distinct")
+    places.groupBy("line").agg(F.min(at).alias("first"), F.min("size").alias("size"), F.min("bands").alias("bands"), F.count("*").alias("times")).write.parquet(f"{path}/distinct")
     distinct = spark.read.parquet(f"{path}/distinct")
 
-    # Each pair of blocks is a key: with 3 of 64 bits changed, two of five blocks are equal.
-    edges = [64 * k // BLOCKS for k in range(BLOCKS + 1)]
-    blocks = [F.shiftrightunsigned("simhash", a).bitwiseAND(F.lit((1 << (b - a)) - 1)) for a, b in zip(edges, edges[1:])]
-    keys = [F.shiftleft(F.shiftleft(blocks[i], 13).bitwiseOR(blocks[j]), 4).bitwiseOR(F.lit(k)) for k, (i, j) in enumerate(combinations(range(BLOCKS), 2))]
-    keyed = distinct.select("line", "simhash", F.explode(F.array(*keys)).alias("key"))
+    keyed = distinct.select("line", "size", F.posexplode("bands").alias("band", "hash"))
+    keyed = keyed.select("line", "size", F.shiftleft(F.col("band").cast("long"), 32).bitwiseXOR(F.col("hash").cast("long")).alias("key"))
     other = keyed.select(*(F.col(c).alias(f"{c}2") for c in keyed.columns))
-    near_other = (F.col("key") == F.col("key2")) & (F.col("line") != F.col("line2")) & _near("simhash", "simhash2")
+    near_other = (F.col("key") == F.col("key2")) & (F.col("line") != F.col("line2")) & _near("size", "size2")
     keyed.join(other, near_other, "left_semi").write.parquet(f"{path}/near")
     candidates = spark.read.parquet(f"{path}/near")
 

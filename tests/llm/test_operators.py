@@ -165,17 +165,26 @@ def test_edit_distance():
     for _ in range(300):
         a, b = ("".join(r.choice("abc") for _ in range(r.randrange(9))) for _ in range(2))
         assert line_dedup.edit_distance(a, b) == plain(a, b)
+        assert (line_dedup.edit_distance(a, b, 2) <= 2) == (plain(a, b) <= 2)
         assert line_dedup.edit_distance(*line_dedup.without_equal_ends(a, b)) == plain(a, b)
 
 
-def test_simhash_is_a_majority_vote_of_word_pairs():
-    r = np.random.default_rng(3)
-    sizes = [5, 2, 256, 257, 900]
-    words, bounds = r.integers(0, 1 << 63, sum(sizes), np.uint64), np.concatenate(([0], np.cumsum(sizes)))
-    for got, a, b in zip(line_dedup._simhashes(words, bounds), bounds, bounds[1:]):
-        pairs = line_dedup.mixed(words[a : b - 1] * np.uint64(3) + words[a + 1 : b])
-        votes = np.unpackbits(pairs.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=int)
-        assert got == np.packbits(2 * votes > len(pairs)).view(np.int64)[0]
+def test_sketches_agree_as_often_as_ngrams_overlap():
+    texts = [prose(1, 60).encode(), prose(1, 50).encode() + prose(2, 10).encode(), prose(3, 3).encode(), prose(3, 3).encode()[:-2]]
+    got = line_dedup.sketches(texts)
+    grams = [{t[k : k + 5] for k in range(len(t) - 4)} for t in texts]
+    for i, a in enumerate(grams):
+        for j, b in enumerate(grams):
+            assert abs((got[i] == got[j]).mean() - len(a & b) / len(a | b)) < 0.15
+
+
+def test_lines_with_a_changed_word_are_repeats(spark):
+    texts = [re.sub("[0-9]", "", prose(k, 14)) for k in range(60)]
+    changed = [" ".join(["house" if k == 6 else w for k, w in enumerate(t.split())]) for t in texts]
+    near = [10 * line_dedup.edit_distance(a, b) <= max(len(a), len(b)) for a, b in zip(texts, changed)]
+    got = {r.doc_id: r.n_removed for r in line_dedup.dedup_lines(table(spark, texts + changed)).collect()}
+    assert sum(near) > 40 and sum(got.values()) >= 0.95 * sum(near)
+    assert not any(got[60 + k] for k in range(60) if not near[k])
 
 
 def test_near_equal_lines_are_kept_once(spark):
@@ -194,15 +203,14 @@ def test_line_families_equal_all_pairs(spark):
     for family in range(4):
         words = prose(50 + family, 120).split()
         for _ in range(30):
-            words[r.randrange(120)] = f"w{'abcdefghij'[r.randrange(10)] * r.randrange(1, 9)}"
+            for _ in range(r.choice([1, 1, 1, 1, 1, 1, 1, 60])):
+                words[r.randrange(120)] = f"w{'abcdefghij'[r.randrange(10)] * r.randrange(1, 9)}"
             texts.append(re.sub("[0-9]", "0", " ".join(words)))
     r.shuffle(texts)
-    words, bounds = line_dedup.text_words(pa.array([t.encode() for t in texts], pa.binary()), fold_case=True)
-    hashes = [int(h) & (1 << 64) - 1 for h in line_dedup._simhashes(words, bounds)]
     group = list(range(len(texts)))
     for i, a in enumerate(texts):
         for j, b in enumerate(texts[:i]):
-            if (hashes[i] ^ hashes[j]).bit_count() <= 3 and 10 * line_dedup.edit_distance(a, b) <= max(len(a), len(b)):
+            if 10 * line_dedup.edit_distance(a, b) <= max(len(a), len(b)):
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
     got = {x.doc_id: x.n_removed for x in line_dedup.dedup_lines(table(spark, texts)).collect()}
