@@ -152,6 +152,17 @@ def test_leaks_found_whole_and_reworded(spark):
     assert decontaminate.find_leaks(table(spark, texts), spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_leaks_with_a_quarter_of_the_words_changed(spark):
+    items = [(k, prose(300 + k, 32 if k % 2 else 12)) for k in range(40)]
+    texts = [prose(k, 200) for k in range(40)]
+    for k, item in items:
+        words = item.split()
+        words[2::4] = ["other"] * len(words[2::4])
+        texts[k] = f"{prose(500 + k, 43)} {' '.join(words)} {texts[k]}"
+    got = decontaminate.find_leaks(table(spark, texts), spark.createDataFrame([(k, t, "") for k, t in items], "item_id long, text string, answer string"))
+    assert len({(r.doc_id, r.item_id) for r in got.collect()} & {(k, k) for k, _ in items}) >= 36
+
+
 def test_edit_distance():
     def plain(a, b):
         row = list(range(len(b) + 1))
