@@ -152,6 +152,14 @@ def test_leaks_found_whole_and_reworded(spark):
     assert decontaminate.find_leaks(table(spark, texts), spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_leaks_without_the_last_sentence(spark):
+    item = prose(900, 30) + ". " + prose(901, 6) + "."
+    texts = [prose(k, 200) for k in range(20)]
+    texts[7] += " " + item.split(". ")[0]
+    got = decontaminate.find_leaks(table(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id) for r in got.collect()] == [(7, 1)]
+
+
 def test_leaks_with_a_quarter_of_the_words_changed(spark):
     items = [(k, prose(300 + k, 32 if k % 2 else 12)) for k in range(40)]
     texts = [prose(k, 200) for k in range(40)]
