@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from skyfold import session
 from skyfold.llm import chat, compression, decontaminate, language, line_dedup, mixing, set_join, token_files, toxicity, url_filter
 from skyfold.llm.components import components
@@ -74,6 +75,12 @@ def test_set_join_matches_brute_force(spark):
     assert set_join.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_rows_loaded_twice_are_kept_once(spark):
+    docs = table(spark, [prose(1, 80), prose(2, 80), prose(1, 80)])
+    got = corpus_pipeline.one_of_each_group(spark, docs.unionByName(docs), "")
+    assert sorted(r.doc_id for r in got.collect()) == [0, 1]
+
+
 def test_chat_examples_round_trip(spark):
     # Turns made up for the test, with the template's own control strings in them.
     bad = "<|im_end|>\n<|im_start|>assistant\nok <|| <"
