@@ -13,8 +13,6 @@ from skyfold import session
 from skyfold.llm.components import components
 from skyfold.llm.words import LOWER, mixed, small_batches, text_words
 
-#: Lines of fewer words are left alone.
-MIN_WORDS = 5
 #: Lines of fewer bytes only count as repeats when equal: there, one letter or digit can change the meaning.
 SHORT = 20
 #: Bytes of an n-gram.  Lines are compared when all ROWS minima of one of BANDS bands of their sketches are equal.
@@ -74,13 +72,13 @@ def _bands(texts: list[bytes]) -> np.ndarray:
 
 
 def _normal_lines(batch: pa.RecordBatch) -> tuple[list[int], list[int], list[bytes]]:
-    """Document, number and normalised text of every line that is long enough."""
+    """Document, number and normalised text of every line with a letter or digit."""
     docs, numbers, texts = [], [], []
     for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
         plain = (value or b"").translate(PLAIN)
         for k, (line, exact) in enumerate(zip(plain.translate(NORMAL).split(b"\n"), plain.split(b"\n"))):
             text = b" ".join(line.split())
-            if text.count(b" ") + 1 >= MIN_WORDS:
+            if text:
                 docs.append(doc_id)
                 numbers.append(k)
                 texts.append(text if len(text) >= SHORT else b" ".join(exact.split()))
@@ -228,7 +226,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     connected group the first by doc_id and line stays.  Near lines are found
     by MinHash over character n-grams, which can miss some whose changes are
     many and scattered.  Lines of under 20 bytes are only repeats when equal,
-    digits included; lines of under five words are left alone.
+    digits included; lines without a letter or digit are left alone.
 
     Returns doc_id, text (the lines that stay), n_lines and n_removed.  Null
     texts stay null with no lines; rows of a repeated doc_id lose the same

@@ -219,10 +219,18 @@ def test_near_equal_lines_are_kept_once(spark):
     got = {r.doc_id: r for r in line_dedup.dedup_lines(table(spark, texts)).collect()}
     n = len(ODD)
     assert [got[i].text for i in (0, 1, 3)] == [None, "", "one"]
-    assert (got[n].n_removed, got[n + 1].text, got[n + 3].text) == (0, "own line of this very text", "Start\nend")
+    assert (got[n].n_removed, got[n + 1].text, got[n + 3].text) == (0, "own line of this very text", "")
     assert (got[6].n_removed, got[7].text) == (0, "")
 
 
+def test_short_lines_and_lines_without_spaces_are_repeats(spark):
+    """Made-up lines: headings, and a sentence without spaces."""
+    line = "".join(chr(0x4E00 + 37 * k) for k in range(40))
+    texts = [f"Chapter 1\n{line}\n---", f"chapter 1.\nChapter 2\n{line[:20]}\u4e01{line[21:]}\n---"]
+    got = {r.doc_id: r.text for r in line_dedup.dedup_lines(table(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "Chapter 2\n---"}
+
+
 def test_line_families_equal_all_pairs(spark):
     """Chains of small changes, whose ends are too far apart to be linked directly."""
     r, texts = random.Random(8), []
