@@ -68,6 +68,8 @@ def _measures(bands):
                 spaces = len(text) - len(text.translate(None, b" \t\n\r\v\f"))
                 ratio = _compressed_share(pack, text) if text else 1.0
                 chunks = [text[k : k + CHUNK] for k in range(0, len(text) - CHUNK + 1, CHUNK)]
+                if len(text) > CHUNK and len(text) % CHUNK:
+                    chunks.append(text[-CHUNK:])
                 bad = [not CHUNK_BAND[0] <= _compressed_share(pack, c) <= CHUNK_BAND[1] for c in chunks]
                 share = sum(bad) / len(bad) if bad else 0.0
                 rows.append((
@@ -85,8 +87,8 @@ def quality_rules(docs: DataFrame, bands=BANDS) -> DataFrame:
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines (repeats of an
     earlier non-blank line), n_repeat_words (words in 8-word runs found at least
     twice), base_failed (under 20 words, or over 30 % repeated words), ratio
-    (zstandard bytes per byte), bad_chunks (share of whole 4 KB chunks outside
-    the chunk limits) and kept.
+    (zstandard bytes per byte), bad_chunks (share of 4 KB chunks, the
+    last 4 KB among them, outside the chunk limits) and kept.
 
     A text is kept when the counts pass, the whole text's ratio lies in the band
     for its length, and at most 30 % of its chunks are out of bounds: a low

@@ -122,6 +122,12 @@ def test_compression_counts_match_brute_force(spark):
     assert got[len(ODD)].kept and not got[4].kept
 
 
+def test_noise_at_the_end_of_a_text_is_seen(spark):
+    noise = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", k=4000))  # made-up encoded data
+    text = prose(4, 900)[:4100] + " " + noise
+    assert compression.quality_rules(table(spark, [text])).first().bad_chunks == 0.5
+
+
 def test_language_and_toxicity_on_held_out_rows(spark):
     sounds = {"aa": ("ka", "lo", "mi", "tu"), "bb": ("sch", "pf", "ung", "ei")}
     texts, langs, labels = list(ODD), {}, []
