@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold import session
-from skyfold.llm import compression, decontaminate, language, line_dedup, mixing, set_join, token_files, toxicity
+from skyfold.llm import compression, decontaminate, language, line_dedup, mixing, phrases, quality, set_join, token_files, toxicity
 from skyfold.sources.tables import read_table
 
 #: Tokenizer file in the folder that TOKENIZER_DIR names, and the id that ends a document.
@@ -32,6 +32,16 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compression.quality_rules(documents(spark, tables_dir))
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document."""
+    return quality.score_quality(documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
+
+
+def best_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 best phrases of each language."""
+    return phrases.top_phrases(documents(spark, tables_dir))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document."""
     return language.predict_language(documents(spark, tables_dir))
