@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,19 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyfold.llm.words import SPACE
+
 LENGTH = 2048
 #: Sequences in a record batch.
 ROWS = 256
 #: Words whose ids a Python worker remembers before it starts afresh.
-CACHE = 1_000_000
+CACHE = 400_000
+#: Bytes of text encoded at once, and the white space between words.
+PORTION, GAPS = 1 << 20, [bytes([c]) for c in np.flatnonzero(SPACE).tolist()]
+#: Quick encoding takes letters up to LATIN, but for DOTTED, whose small form is two signs, and cuts
+#: MARKS off their end.  PROBES show whether a tokenizer allows that.
+LATIN, DOTTED, MARKS = "\u024f", "\u0130", ".,;:!?"
+PROBES = ["a", "Zz", "The", "nation", "QUEUEING", "Über", "ñandú", "Œuvre", "ǅ"]
 MANIFEST = "file string, first_doc long, n_docs long, n_tokens long"
 
 
@@ -39,40 +48,99 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.clear()
+        # How the tokenizer spells letters for its model, such as one sign per byte.
+        cut = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else lambda c: [(c, None)]
+        self.spelling = {k: "".join(part for part, _ in cut(chr(k))) for k in range(128, ord(LATIN) + 1) if chr(k).isalpha()}
+        probes = PROBES + [w + m * k for w in PROBES for m in MARKS for k in (1, 2)] + [w + MARKS for w in PROBES]
+        named = any(t.content.strip().isalpha() for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.quick = not named and [self._quick(w) for w in probes] == self._whole(probes)
 
     def clear(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.ids = np.empty(1 << 20, np.uint32)
-        self.starts = np.zeros(CACHE + 1, np.int64)
+        self.marks: dict[str, list[int]] = {}
+        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def _whole(self, words: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _quick(self, word: str) -> list[int] | None:
+        """Ids of Latin letters with marks behind them, straight from the model; None for other words."""
+        letters = word.rstrip(MARKS)
+        if not letters.isalpha():
+            return None
+        small = letters.lower()
+        if not small.isascii():
+            if max(letters) > LATIN or DOTTED in letters:
+                return None
+            small = small.translate(self.spelling)
+        ids = [t.id for t in self.model.tokenize(small)]
+        if len(letters) < len(word):
+            marks = word[len(letters) :]
+            if marks not in self.marks:
+                self.marks[marks] = [t.id for t in self.model.tokenize(marks)]
+            ids += self.marks[marks]
+        return ids
 
     def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        for word, one in zip(words, found):
-            k = len(self.known)
-            lo = self.starts[k]
-            hi = lo + len(one.ids)
-            if hi > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.empty(max(len(self.ids), hi), np.uint32)])
-            self.ids[lo:hi] = one.ids
-            self.starts[k + 1] = hi
-            self.known[word] = k
-
-    def encode(self, text: bytes) -> np.ndarray:
-        words, parts = text.split(), []
-        for lo in range(0, len(words), CACHE // 2):
-            some = words[lo : lo + CACHE // 2]
-            new = {w for w in some if w not in self.known}
-            if len(self.known) + len(new) > CACHE:
-                self.clear()
-                new = set(some)
-            if new:
-                self._learn(list(new))
-            at = np.fromiter(map(self.known.__getitem__, some), np.int64, len(some))
-            sizes = self.starts[at + 1] - self.starts[at]
-            ends = np.cumsum(sizes)
-            parts.append(self.ids[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)])
-        return np.concatenate(parts) if parts else np.empty(0, np.uint32)
+        texts = [w.decode("utf-8", "replace") for w in words]
+        found = [self._quick(t) for t in texts] if self.quick else [None] * len(words)
+        slow = [k for k, ids in enumerate(found) if ids is None]
+        for k, ids in zip(slow, self._whole([texts[k] for k in slow])):
+            found[k] = ids
+        sizes = np.array([len(ids) for ids in found], np.int64)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+
+    def _encode_slices(self, slices: list[bytes]) -> list[np.ndarray]:
+        """Ids of each slice; every different word is looked up once."""
+        data = np.frombuffer(b" ".join(slices) + b" ", np.uint8)
+        solid = ~SPACE[data]
+        edges = np.flatnonzero(np.diff(np.concatenate(([False], solid, [False]))))
+        starts, offsets = edges[::2], np.concatenate(([0], np.cumsum(edges[1::2] - edges[::2])))
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[solid])]).dictionary_encode()
+        different = words.dictionary.to_pylist()
+        new = [w for w in different if w not in self.known]
+        if len(self.known) + len(new) > CACHE:
+            self.clear()
+            new = different
+        if new:
+            self._learn(new)
+        at = np.fromiter(map(self.known.__getitem__, different), np.int64, len(different))[words.indices.to_numpy()]
+        sizes = self.ends[at + 1] - self.ends[at]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        ids = self.ids[np.repeat(self.ends[at] - ends[:-1], sizes) + np.arange(ends[-1])]
+        last = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in slices]))
+        return np.split(ids, ends[last[:-1]])
+
+    def encode(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
+        """Ids of each text in turn; short texts are encoded together and long ones slice by slice."""
+        waiting, size, begun = [], 0, []
+        for text, end in chain(((part, end) for text in texts for part, end in word_slices(text)), [(b"", None)]):
+            waiting.append((text, end))
+            size += len(text)
+            if size < PORTION and end is not None:
+                continue
+            for ids, (_, whole) in zip(self._encode_slices([t for t, _ in waiting]), waiting):
+                begun.append(ids)
+                if whole:
+                    yield np.concatenate(begun)
+                    begun = []
+            waiting, size = [], 0
+
+
+def word_slices(text: bytes) -> Iterator[tuple[bytes, bool]]:
+    """Cut a text between words into slices of about PORTION bytes; True marks the last."""
+    lo = 0
+    while len(text) - lo > PORTION:
+        hi = max(text.rfind(c, lo, lo + PORTION) for c in GAPS) + 1
+        if hi <= lo:
+            hi = min((k for c in GAPS if (k := text.find(c, lo + PORTION)) >= 0), default=len(text))
+        yield text[lo:hi], False
+        lo = hi
+    yield text[lo:], True
 
 
 @lru_cache(maxsize=1)
@@ -82,8 +150,12 @@ def word_encoder(tokenizer_json: str) -> WordEncoder:
 
 
 def _open(path: str) -> tuple[arrow_fs.FileSystem, str]:
-    if path.startswith("file:"):
-        path = "/" + path[5:].lstrip("/")
+    """The store and place of a path as Spark writes it; Spark's names for S3 differ from pyarrow's."""
+    scheme, colon, rest = path.partition(":")
+    if scheme == "file":
+        path = "/" + rest.lstrip("/")
+    elif scheme in ("s3a", "s3n"):
+        path = f"s3{colon}{rest}"
     return arrow_fs.FileSystem.from_uri(path)
 
 
@@ -176,10 +248,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         encoder, out, index = None, None, []
         name = f"{path}/part-{uuid.uuid4().hex}.arrow"
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if out is None:
-                    encoder, out = word_encoder(tokenizer_json), SequenceWriter(name, kind, length)
-                ids = np.append(encoder.encode(text.as_py() or b""), np.uint32(end_id))
+            if out is None and batch.num_rows:
+                encoder, out = word_encoder(tokenizer_json), SequenceWriter(name, kind, length)
+            for doc_id, own in zip(batch.column(0).to_pylist(), encoder.encode(t.as_py() or b"" for t in batch.column(1)) if encoder else ()):
+                ids = np.append(own, np.uint32(end_id))
                 index.append((doc_id, out.n_tokens, len(ids)))
                 out.add(ids)
         if out is None:
