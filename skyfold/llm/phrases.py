@@ -23,7 +23,7 @@ PIECES = bytes(
     10 if chr(c) in ".,;:!?" or 10 <= c <= 13 else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256)
 )
 #: Bytes of text counted at once.
-PORTION = 8 << 20
+PORTION = 3 << 20
 #: Scores are shares of one million.
 ONE = 1_000_000
 #: Bits of the sets that tell tasks which pairs to grow: so many for each pair, and at most 16 MB in all.
@@ -56,12 +56,11 @@ def _words(langs: list[str], texts: list[bytes]) -> tuple[pa.Array, np.ndarray,
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     solid = (data != 10) & (data != 32)
     edges = np.flatnonzero(np.diff(np.concatenate(([False], solid, [False]))))
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int64)
+    starts, offsets = edges[::2], np.concatenate(([0], np.cumsum(edges[1::2] - edges[::2])))
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[solid])]).dictionary_encode()
     kinds = pa.array(langs, pa.string()).dictionary_encode()
     text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
-    return (words.dictionary, words.indices.to_numpy().astype(np.int64), np.cumsum(data == 10)[starts],
+    return (words.dictionary, words.indices.to_numpy().astype(np.int64), np.cumsum(data == 10, dtype=np.int32)[starts],
             kinds.dictionary, kinds.indices.to_numpy().astype(np.int64)[text])
 
 
