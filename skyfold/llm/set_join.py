@@ -8,16 +8,15 @@ with the group's token union could still reach the similarity asked for.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfold import session
 from skyfold.llm.components import components, spanning_links
-from skyfold.llm.words import mixed, shingle_set, small_batches, text_words
+from skyfold.llm.words import few_rows_a_batch, mixed, shingle_set, small_batches, text_words
 
 #: Shingles that a document shows in the first screening, at least.
 SAMPLE = 64
@@ -31,7 +30,7 @@ GROUP = 60_000
 #: Columns of the comparison matrix held at once.
 COLUMNS = 8192
 #: Pairs of groups that a task takes from Spark at a time; one can have a megabyte.
-PAIRS = "16"
+PAIRS = 16
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
@@ -153,18 +152,6 @@ def _open(percent: int):
     return compare
 
 
-@contextmanager
-def _few_rows_a_batch(spark: SparkSession) -> Iterator[None]:
-    """Hand wide rows to Python a few at a time while the block runs its jobs."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, PAIRS)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def _candidates(source: DataFrame, sets: DataFrame, percent: int, size: int) -> DataFrame:
     """One document of each distinct set that may have a partner, by a sample of shingles."""
     rows = source.mapInArrow(_samples(size, percent), "token long, node long, need int")
@@ -244,7 +231,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     ).select("grp", "grp2").distinct()
     packs = held.groupBy("grp").agg(F.collect_list(F.struct("member", "tokens")).alias("pack"))
     opened = pairs.join(packs, "grp").join(packs.select(F.col("grp").alias("grp2"), F.col("pack").alias("pack2")), "grp2")
-    with _few_rows_a_batch(spark):
+    with few_rows_a_batch(spark, PAIRS):
         links = landed(opened.select("pack", "pack2").mapInArrow(_open(percent), "a long, b long"), "links")
 
     joined = components(links).select(F.col("node").alias("first"), F.col("component"))

@@ -20,15 +20,15 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyfold.llm.words import SPACE
+from skyfold.llm.words import SPACE, few_rows_a_batch
 
 LENGTH = 2048
 #: Sequences in a record batch.
 ROWS = 256
 #: Words whose ids a Python worker remembers before it starts afresh.
-CACHE = 400_000
+CACHE = 300_000
 #: Bytes of text encoded at once, and the white space between words.
-PORTION, GAPS = 1 << 20, [bytes([c]) for c in np.flatnonzero(SPACE).tolist()]
+PORTION, GAPS = 1 << 19, [bytes([c]) for c in np.flatnonzero(SPACE).tolist()]
 #: Quick encoding takes letters up to LATIN, but for DOTTED, whose small form is two signs, and cuts
 #: MARKS off their end.  PROBES show whether a tokenizer allows that.
 LATIN, DOTTED, MARKS = "\u024f", "\u0130", ".,;:!?"
@@ -271,7 +271,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         .sortWithinPartitions("doc_id", "text")
     )
     spark = docs.sparkSession
-    ordered.mapInArrow(write, MANIFEST).write.parquet(f"{path}/manifest")
+    with few_rows_a_batch(spark, 1000):
+        ordered.mapInArrow(write, MANIFEST).write.parquet(f"{path}/manifest")
     return spark.read.schema(MANIFEST).parquet(f"{path}/manifest")
 
 

@@ -6,8 +6,12 @@ in UTF-8 equals splitting the text at those characters.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -99,3 +103,15 @@ def small_batches(batches, rows: int = 2000, size: int = 16 << 20):
                 step = (step + 1) // 2
             yield batch.slice(lo, step)
             lo += step
+
+
+@contextmanager
+def few_rows_a_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Hand wide rows to Python a few at a time while the block runs its jobs."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
