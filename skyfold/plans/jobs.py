@@ -2,13 +2,13 @@
 
 Layout under an output root::
 
-    <root>/current_weather/run_id=<run>/      headed CSV extract of the run
-    <root>/forecast/run_id=<run>/             headed CSV extract of the run
+    <root>/current_weather/load=<run>/        headed CSV extract of the run
+    <root>/forecast/load=<run>/               headed CSV extract of the run
     <root>/rejects/<feed>/run_id=<run>/       the run's rejects (Parquet)
 
 A run is parsed once: its checked records are landed in the shared work
 folder, then split into the extract and the rejects.  Each output folder is
-published atomically, extract first, rejects second.  A restart with the
+published whole (see ``sources.published``), extract first, rejects second.  A restart with the
 same run id writes only what is not yet published, so a finished run holds
 each row exactly once and a failed run never disturbs earlier runs.
 """
@@ -26,8 +26,8 @@ from skyfold import session
 from skyfold.operators import extract, ingest, reports
 from skyfold.operators.reports import AsOf
 from skyfold.plans import storage
-from skyfold.schemas import FORECAST_NAMES, OBSERVATION_NAMES, RESPONSE_SCHEMA
-from skyfold.sources import csv_extract
+from skyfold.schemas import FORECAST_NAMES, OBSERVATION_NAMES
+from skyfold.sources import csv_extract, published
 
 FEEDS = {
     ingest.OBSERVATION_FEED: extract.kept_observations,
@@ -54,7 +54,7 @@ def rejects_path(root: str, feed: str, run_id: str) -> str:
 
 
 def extract_path(root: str, feed: str, run_id: str) -> str:
-    return csv_extract.run_path(f"{root.rstrip('/')}/{feed}", run_id)
+    return csv_extract.load_path(f"{root.rstrip('/')}/{feed}", run_id)
 
 
 def run_extract(
@@ -64,15 +64,15 @@ def run_extract(
     keep = FEEDS[feed]
     ext_final = extract_path(root, feed, run_id)
     rej_final = rejects_path(root, feed, run_id)
-    need_ext = not session.path_exists(spark, ext_final)
-    need_rej = not session.path_exists(spark, rej_final)
+    need_ext = not published.data_path(spark, ext_final)
+    need_rej = not published.data_path(spark, rej_final)
     if need_ext or need_rej:
         checked, work = storage.land(spark, extract.checked_all(responses, feed), f"checked-{feed}")
         try:
             if need_ext:
                 csv_extract.write_run(spark, keep(checked), feed, f"{root.rstrip('/')}/{feed}", run_id)
             if need_rej:
-                storage.publish_parquet(spark, extract.rejects_of(checked), rej_final)
+                published.publish_parquet(spark, extract.rejects_of(checked), rej_final)
         finally:
             session.delete_own_path(spark, work)
     return RunOutput(feed, run_id, ext_final, rej_final)
@@ -80,11 +80,11 @@ def run_extract(
 
 def read_extract(spark: SparkSession, out: RunOutput) -> DataFrame:
     """The published extract of a run, typed."""
-    return csv_extract.read_extract_files(spark, out.feed, [out.extract_path])
+    return csv_extract.read_runs(spark, out.feed, out.extract_path.rpartition("/")[0], with_run_id=False, run_id=out.run_id)
 
 
 def read_rejects(spark: SparkSession, out: RunOutput) -> DataFrame:
-    return spark.read.parquet(out.rejects_path)
+    return published.read_parquet(spark, out.rejects_path)
 
 
 def observation_extract_run(
@@ -132,10 +132,10 @@ def plan_requests(
 
     planned_path = f"{root.rstrip('/')}/requests/run_id={run_id}"
     unknown_path = f"{root.rstrip('/')}/rejects/requests/run_id={run_id}"
-    if not session.path_exists(spark, planned_path):
+    if not published.data_path(spark, planned_path):
         urls = acquire.request_urls(requests, catalog, base_url or acquire.DEFAULT_BASE_URL, first_id)
-        storage.publish_parquet(spark, urls, planned_path)
-    if not session.path_exists(spark, unknown_path):
+        published.publish_parquet(spark, urls, planned_path)
+    if not published.data_path(spark, unknown_path):
         unknown = acquire.unknown_requests(requests, catalog).select(
             "position",
             "city_key",
@@ -146,8 +146,8 @@ def plan_requests(
                 )
             ).alias("reasons"),
         )
-        storage.publish_parquet(spark, unknown, unknown_path)
-    return spark.read.parquet(planned_path), spark.read.parquet(unknown_path)
+        published.publish_parquet(spark, unknown, unknown_path)
+    return published.read_parquet(spark, planned_path), published.read_parquet(spark, unknown_path)
 
 
 # From the city list to an extract -------------------------------------------
@@ -183,11 +183,11 @@ def collect_feed(
     """
     root = root.rstrip("/")
     landed = f"{root}/responses/{feed}/run_id={run_id}"
-    if not session.path_exists(spark, landed):
+    if not published.data_path(spark, landed):
         first_id = next_request_id(spark, f"{root}/responses")
         planned, _ = plan_requests(spark, requests, catalog, f"{root}/plans/{feed}", run_id, base_url, first_id)
-        storage.publish_parquet(spark, fetch(planned.where(F.col("feed") == feed)), landed)
-    return run_extract(spark, spark.read.schema(RESPONSE_SCHEMA).parquet(landed), feed, root, run_id)
+        published.publish_parquet(spark, fetch(planned.where(F.col("feed") == feed)), landed)
+    return run_extract(spark, published.read_parquet(spark, landed), feed, root, run_id)
 
 
 # Incremental ingest -------------------------------------------------------
@@ -195,7 +195,7 @@ def collect_feed(
 
 def _increments(spark: SparkSession, state_root: str) -> list[tuple[int, int]]:
     out = []
-    for name in session.list_subfolders(spark, f"{state_root.rstrip('/')}/facts"):
+    for name in published.published(spark, f"{state_root.rstrip('/')}/facts"):
         if name.startswith("increment="):
             lo, _, hi = name.split("=", 1)[1].partition("_")
             out.append((int(lo), int(hi)))
@@ -236,15 +236,15 @@ def ingest_new_responses(
     bounded = new.where(F.col("request_id") <= last)
     facts = f"{state_root.rstrip('/')}/facts/{name}"
     rej = f"{state_root.rstrip('/')}/rejects/{name}"
-    if not session.path_exists(spark, facts):
+    if not published.data_path(spark, facts):
         checked, work = storage.land(spark, extract.checked_all(bounded, ingest.OBSERVATION_FEED), "increment")
         try:
-            if not session.path_exists(spark, rej):
-                storage.publish_parquet(spark, extract.rejects_of(checked), rej)
-            storage.publish_parquet(spark, extract.kept_observations(checked), facts)
+            if not published.data_path(spark, rej):
+                published.publish_parquet(spark, extract.rejects_of(checked), rej)
+            published.publish_parquet(spark, extract.kept_observations(checked), facts)
         finally:
             session.delete_own_path(spark, work)
-    return spark.read.parquet(facts)
+    return published.read_parquet(spark, facts)
 
 
 def live_increments(spark: SparkSession, state_root: str) -> list[tuple[int, int]]:
@@ -256,7 +256,8 @@ def live_increments(spark: SparkSession, state_root: str) -> list[tuple[int, int
 def read_increments(spark: SparkSession, state_root: str, part: str = "facts") -> DataFrame:
     """The rows (``facts`` or ``rejects``) of all committed increments, each once."""
     root = f"{state_root.rstrip('/')}/{part}"
-    return spark.read.parquet(*[f"{root}/increment={a}_{b}" for a, b in live_increments(spark, state_root)])
+    stored = published.published(spark, root)
+    return spark.read.parquet(*[stored[f"increment={a}_{b}"] for a, b in live_increments(spark, state_root)])
 
 
 def new_responses_ingest(
@@ -406,9 +407,9 @@ def scheduled_run(
     facts: dict[str, DataFrame] = {}
     for table, (feed, old, names) in fact_tables.items():
         target = f"{warehouse}/{table}/run_id={run_id}"
-        if not session.path_exists(spark, target):
-            storage.publish_parquet(spark, read_extract(spark, outs[feed]), target)
-        appended = spark.read.parquet(f"{warehouse}/{table}")
+        if not published.data_path(spark, target):
+            published.publish_parquet(spark, read_extract(spark, outs[feed]), target)
+        appended = published.read_all_parquet(spark, f"{warehouse}/{table}")
         facts[table] = old.select(*names, "run_id").unionByName(appended.select(*names, "run_id"))
 
     obs, fc = facts["observation_facts"], facts["forecast_facts"]

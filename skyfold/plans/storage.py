@@ -1,7 +1,7 @@
 """Stored tables without a table format: atomic folders, versions and day partitions.
 
-* A folder is published by writing under a private staging name and renaming
-  it into place, so readers see all of it or nothing.
+* A folder is published by a mark that follows its last file (see
+  ``sources.published``), so readers see all of it or nothing.
 * A snapshot (latest conditions, a keyed fact table) is a series of
   ``version=<n>`` folders; a merge writes the next version, readers take the
   newest.  Nothing is deleted.
@@ -11,33 +11,16 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold import session
-
-
-class AlreadyPublishedError(RuntimeError):
-    """The target folder of an atomic publish already exists."""
-
-
-def publish_parquet(spark: SparkSession, df: DataFrame, final: str) -> str:
-    """Write ``df`` as Parquet to ``final`` atomically; refuse if it exists."""
-    if session.path_exists(spark, final):
-        raise AlreadyPublishedError(final)
-    parent, _, name = final.rstrip("/").rpartition("/")
-    staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(staging)
-    if session.path_exists(spark, final) or not session.rename_path(spark, staging, final):
-        raise AlreadyPublishedError(final)
-    return final
+from skyfold.sources.published import publish_parquet, published, read_parquet
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
     out = []
-    for name in session.list_subfolders(spark, root):
+    for name in published(spark, root):
         if name.startswith("version="):
             try:
                 out.append(int(name.split("=", 1)[1]))
@@ -51,7 +34,7 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     versions = _versions(spark, root)
     if not versions:
         return None
-    return spark.read.parquet(f"{root.rstrip('/')}/version={versions[-1]}")
+    return read_parquet(spark, f"{root.rstrip('/')}/version={versions[-1]}")
 
 
 def write_snapshot(spark: SparkSession, df: DataFrame, root: str) -> str:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,16 +62,34 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomically rename ``src`` to ``dst`` where the filesystem allows it."""
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files right under ``path`` (empty if absent)."""
     jvm = spark.sparkContext._jvm
-    hsrc = jvm.org.apache.hadoop.fs.Path(src)
-    hdst = jvm.org.apache.hadoop.fs.Path(dst)
-    fs = hsrc.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parent = hdst.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(hsrc, hdst))
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file and its folders; fails if the file exists."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(hpath, False).close()
+
+
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """List folders in a few tasks for each core while the block runs, not in one task for each folder."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(4 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -23,6 +23,7 @@ from skyfold import session
 from skyfold.operators import extract, ingest
 from skyfold.operators.reports import AsOf, as_of_midnight
 from skyfold.plans import storage
+from skyfold.sources import published
 from skyfold.schemas import OBSERVATION_NAMES
 
 
@@ -85,14 +86,14 @@ def stream_extract(
     def sink(batch: DataFrame, batch_id: int) -> None:
         facts = f"{out_root}/facts/batch={batch_id}"
         rej = f"{out_root}/rejects/batch={batch_id}"
-        if session.path_exists(spark, facts) and session.path_exists(spark, rej):
+        if published.data_path(spark, facts) and published.data_path(spark, rej):
             return
         checked, work = storage.land(spark, extract.checked_all(batch, feed), f"stream-{feed}")
         try:
-            if not session.path_exists(spark, facts):
-                storage.publish_parquet(spark, keep(checked), facts)
-            if not session.path_exists(spark, rej):
-                storage.publish_parquet(spark, extract.rejects_of(checked), rej)
+            if not published.data_path(spark, facts):
+                published.publish_parquet(spark, keep(checked), facts)
+            if not published.data_path(spark, rej):
+                published.publish_parquet(spark, extract.rejects_of(checked), rej)
         finally:
             session.delete_own_path(spark, work)
 
@@ -101,7 +102,7 @@ def stream_extract(
 
 def read_stream_output(spark: SparkSession, out_root: str, part: str = "facts") -> DataFrame:
     """All committed batches of a stream's facts or rejects (without the batch folder)."""
-    return spark.read.parquet(f"{out_root.rstrip('/')}/{part}").drop("batch")
+    return published.read_all_parquet(spark, f"{out_root.rstrip('/')}/{part}").drop("batch")
 
 
 # Incrementally kept reports ----------------------------------------------------
@@ -121,11 +122,11 @@ def upsert_days(spark: SparkSession, changed: DataFrame, root: str, keys: list[s
 def upsert_snapshot(spark: SparkSession, changed: DataFrame, root: str, keys: list[str], batch_id: int) -> None:
     """Write version ``batch_id`` of a small snapshot: stored rows with the changed keys replaced."""
     target = f"{root.rstrip('/')}/version={batch_id}"
-    if session.path_exists(spark, target):
+    if published.data_path(spark, target):
         return
     current = storage.read_snapshot(spark, root)
     merged = changed if current is None else current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-    storage.publish_parquet(spark, merged, target)
+    published.publish_parquet(spark, merged, target)
 
 
 def stream_latest_weather(spark: SparkSession, source: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
@@ -134,13 +135,13 @@ def stream_latest_weather(spark: SparkSession, source: str, root: str, checkpoin
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         target = f"{root.rstrip('/')}/version={batch_id}"
-        if session.path_exists(spark, target):
+        if published.data_path(spark, target):
             return
         newest = batch.groupBy("gen_city_id").agg(F.max_by(row, F.col("date_time")).alias("r")).select("r.*")
         current = storage.read_snapshot(spark, root)
         rows = newest if current is None else current.select(*OBSERVATION_NAMES).unionByName(newest)
         merged = rows.groupBy("gen_city_id").agg(F.max_by(row, F.col("date_time")).alias("r")).select("r.*")
-        storage.publish_parquet(spark, merged, target)
+        published.publish_parquet(spark, merged, target)
 
     _run_available(read_stream(spark, source, max_files_per_trigger), sink, checkpoint)
 

@@ -9,6 +9,7 @@ from skyfold import session
 from skyfold.operators import extract, reports
 from skyfold.plans import jobs, storage
 from skyfold.schemas import OBSERVATION_NAMES
+from skyfold.sources import published
 from skyfold.sources.fetch import fetch_responses
 from skyfold.sources.tables import read_table
 from tests.compare import assert_same
@@ -69,7 +70,7 @@ def test_collection_goes_from_cities_to_extract(spark):
     for run in ("20251201T000000000", "20251202T000000000"):
         out = jobs.collect_feed(spark, req, cat, "current_weather", root, run, fetch)
         assert [r.city_name for r in jobs.read_extract(spark, out).collect()] == [""]
-        ids = [r.request_id for r in spark.read.parquet(f"{root}/responses/current_weather/run_id={run}").collect()]
+        ids = [r.request_id for r in published.read_parquet(spark, f"{root}/responses/current_weather/run_id={run}").collect()]
         assert len(ids) == 1 and ids[0] > last
         last = ids[0]
 
