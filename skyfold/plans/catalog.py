@@ -24,9 +24,11 @@ def ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def create_tables(spark: SparkSession, location: str, database: str | None = None) -> list[str]:
+def create_tables(spark: SparkSession, location: str | None, database: str | None = None) -> list[str]:
     """Declare the five tables as Parquet tables under ``location`` (idempotent).
 
+    Without a location the database keeps them, and dropped days lose their files.
+
     Fact tables and daily reports carry a ``day`` partition column so that
     filters on the day prune files; ``latest_weather`` is a plain snapshot.
     """
@@ -39,8 +41,8 @@ def create_tables(spark: SparkSession, location: str, database: str | None = Non
             cols += ", `day` date"
             part = " PARTITIONED BY (day)"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {full} ({cols}) USING parquet{part} "
-            f"LOCATION '{location.rstrip('/')}/{name}'"
+            f"CREATE TABLE IF NOT EXISTS {full} ({cols}) USING parquet{part}"
+            + (f" LOCATION '{location.rstrip('/')}/{name}'" if location else "")
         )
         names.append(full)
     return names
