@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyfold.operators import acquire, climate, extract, forecasts, ingest, quality, reports, series
+from skyfold.operators import acquire, climate, extract, forecasts, ingest, offsets, profile, quality, reports, series
 from skyfold.operators.reports import AsOf
 from skyfold.sources.tables import read_table
 
@@ -357,5 +357,15 @@ def forecast_run_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_offset_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Local days on which a city's reported UTC offset changed, with the old and new offsets."""
-    return quality.city_offset_changes(read_table(spark, tables_dir, "observation_facts"))
+    """Local days on which a city's reported UTC offset changed."""
+    return offsets.city_offset_changes(read_table(spark, tables_dir, "clock_change_observations"))
+
+
+def offset_change_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations whose local day shifts because their city's UTC offset changed."""
+    return offsets.offset_change_gaps(read_table(spark, tables_dir, "clock_change_observations"))
+
+
+def record_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that the provider sends, by path and JSON type."""
+    return profile.record_field_profile(read_table(spark, tables_dir, "responses"))
