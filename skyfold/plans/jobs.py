@@ -380,6 +380,29 @@ def refresh_reports(
         storage.write_snapshot(spark, reports.latest_weather(obs), latest_root)
 
 
+def _since_last_run(spark: SparkSession, responses: DataFrame, warehouse: str, run_id: str) -> dict[str, DataFrame]:
+    """Per feed the responses that no earlier run has stored, up to the newest when this run first started.
+
+    Every run notes how far the landed responses went; the note counts for a
+    feed once the run's facts are stored, so a failed run's share isn't lost.
+    """
+    notes = f"{warehouse}/landed"
+    reach = {}
+    for name in published.published(spark, notes):
+        run, _, last = name.removeprefix("run_id=").partition("_upto=")
+        reach[run] = int(last)
+    if run_id not in reach:
+        reach[run_id] = responses.agg(F.coalesce(F.max("request_id"), F.lit(-1))).first()[0]
+        published.publish(spark, f"{notes}/run_id={run_id}_upto={reach[run_id]}", lambda _: None)
+    new = {}
+    for table, feed in (("observation_facts", ingest.OBSERVATION_FEED), ("forecast_facts", ingest.FORECAST_FEED)):
+        stored = {name.removeprefix("run_id=") for name in published.published(spark, f"{warehouse}/{table}")} - {run_id}
+        done = max((last for run, last in reach.items() if run in stored), default=None)
+        rows = responses.where(F.col("request_id") <= reach[run_id])
+        new[feed] = rows if done is None else rows.where(F.col("request_id") > done)
+    return new
+
+
 def scheduled_run(
     spark: SparkSession,
     tables_dir: str,
@@ -390,15 +413,17 @@ def scheduled_run(
     """Both extracts, facts appended under the run id, the three reports refreshed.
 
     Fact tables are the loaded history in ``tables_dir`` plus every run
-    appended under ``<warehouse>/<fact table>/run_id=<run>``.  Returns one
-    row per written table with its row count.
+    appended under ``<warehouse>/<fact table>/run_id=<run>``.  Only responses
+    landed since the last run are extracted.  Returns one row per written table
+    with its row count; rejects are those of this run.
     """
     from skyfold.sources.tables import forecasts, observations, responses
 
     warehouse = (warehouse or session.new_work_dir(spark, "warehouse")).rstrip("/")
     run_id = run_id or new_run_id()
     resp = responses(spark, tables_dir)
-    outs = {feed: run_extract(spark, resp, feed, f"{warehouse}/extracts", run_id) for feed in FEEDS}
+    new = _since_last_run(spark, resp, warehouse, run_id)
+    outs = {feed: run_extract(spark, new[feed], feed, f"{warehouse}/extracts", run_id) for feed in FEEDS}
 
     fact_tables = {
         "observation_facts": (ingest.OBSERVATION_FEED, observations(spark, tables_dir), OBSERVATION_NAMES),

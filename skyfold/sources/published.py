@@ -32,7 +32,10 @@ def _split(path: str) -> tuple[str, str]:
 
 
 def published(spark: SparkSession, root: str) -> dict[str, str]:
-    """Data folder of every published name under ``root``, from one listing; the first attempt to finish a name has it."""
+    """Data folder of every published name under ``root``, from one listing.
+
+    Should two attempts have finished a name in the same moment, the one begun first has it.
+    """
     root, found = root.rstrip("/"), {}
     for mark in session.list_files(spark, f"{root}/{_MARKS}"):
         name, _, attempt = mark.rpartition("@")
@@ -55,13 +58,15 @@ def new_attempt(path: str) -> str:
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """Let ``write`` fill a fresh folder, then make it the data of ``path``; returns that folder.
 
-    A path that is already complete is refused.  If two publish the same path
-    at once, one of them is refused at the end and its data never counts.
+    A path that is already complete is refused, also when another job completed
+    it meanwhile.  Of two that finish in the same moment, one is refused.
     """
     if data_path(spark, path):
         raise AlreadyPublishedError(path)
     target = new_attempt(path)
     write(target)
+    if data_path(spark, path):
+        raise AlreadyPublishedError(path)
     root, name = _split(path)
     session.create_empty_file(spark, f"{root}/{_MARKS}/{name}@{target.rpartition('=')[2]}")
     if data_path(spark, path) != target:

@@ -133,17 +133,24 @@ def test_fetch_lands_one_response_per_request(spark):
     assert by_id[3].status == 200 and by_id[3].url.endswith("/3") and by_id[3].fetched_at is not None
 
 
-def test_second_scheduled_run_refreshes_incrementally(spark, tables_dir):
-    warehouse = session.new_work_dir(spark, "test-warehouse")
-    first = {r.table_name: r.n_rows for r in jobs.scheduled_run(spark, tables_dir, warehouse, "20251201T000000000", "2025-11-20").collect()}
-    second = {r.table_name: r.n_rows for r in jobs.scheduled_run(spark, tables_dir, warehouse, "20251202T000000000", "2025-11-25").collect()}
-    obs = read_table(spark, tables_dir, "observation_facts")
-    resp = read_table(spark, tables_dir, "responses")
-    new = extract.observation_extract(resp).count()
-    assert second["observation_facts"] == first["observation_facts"] + new
+def test_second_scheduled_run_stores_only_new_responses(spark, tables_dir, monkeypatch):
+    from skyfold.sources import tables
+
+    obs, resp = read_table(spark, tables_dir, "observation_facts"), read_table(spark, tables_dir, "responses")
+    middle = resp.agg(F.percentile_approx("request_id", 0.5)).first()[0]
+    warehouse, found = session.new_work_dir(spark, "test-warehouse"), []
+    landed = [resp.where(F.col("request_id") <= middle), resp, resp]
+    for k, (rows, as_of) in enumerate(zip(landed, ("2025-11-20", "2025-11-25", "2025-11-25"))):
+        monkeypatch.setattr(tables, "responses", lambda *_: rows)
+        out = jobs.scheduled_run(spark, tables_dir, warehouse, f"2025120{k + 1}T000000000", as_of)
+        found.append({r.table_name: r.n_rows for r in out.collect()})
+    first, second, third = found
+    assert first["observation_facts"] == obs.count() + extract.observation_extract(landed[0]).count()
+    assert second["observation_facts"] == obs.count() + extract.observation_extract(resp).count()
+    assert third["observation_facts"] == second["observation_facts"] and third["forecast_facts"] == second["forecast_facts"]
+    assert first["rejects"] + second["rejects"] == extract.rejects(resp).count() and third["rejects"] == 0
+    both = obs.select(*OBSERVATION_NAMES).unionByName(extract.observation_extract(resp))
     stored = storage.read_days(spark, f"{warehouse}/average_daily_temperature")
-    both = obs.select(*OBSERVATION_NAMES).unionByName(extract.observation_extract(resp)).unionByName(
-        extract.observation_extract(resp))
     assert_same(stored.collect(), reports.average_daily_temperature(both, "2025-11-25").collect(), "refreshed")
     latest = storage.read_snapshot(spark, f"{warehouse}/latest_weather")
     assert sorted((r.gen_city_id, r.date_time) for r in latest.collect()) == sorted(
