@@ -153,13 +153,13 @@ def plan_requests(
 # From the city list to an extract -------------------------------------------
 
 
-def next_request_id(spark: SparkSession, landed_root: str) -> int:
-    """An id above those of all responses landed under a folder."""
-    if not session.path_exists(spark, landed_root):
-        return 0
-    landed = spark.read.schema("request_id long").option("recursiveFileLookup", "true").parquet(landed_root)
-    last = landed.agg(F.max("request_id")).first()[0]
-    return 0 if last is None else last + 1
+def next_request_id(spark: SparkSession, landed_root: str, earlier: DataFrame | None = None) -> int:
+    """An id above those of all responses landed under a folder and, if given, in an earlier table."""
+    ids = [] if earlier is None else [earlier.select("request_id")]
+    if session.path_exists(spark, landed_root):
+        ids.append(spark.read.schema("request_id long").option("recursiveFileLookup", "true").parquet(landed_root))
+    last = [df.agg(F.max("request_id")).first()[0] for df in ids]
+    return max((i + 1 for i in last if i is not None), default=0)
 
 
 def collect_feed(
@@ -171,6 +171,7 @@ def collect_feed(
     run_id: str,
     fetch: Callable[[DataFrame], DataFrame],
     base_url: str | None = None,
+    earlier: DataFrame | None = None,
 ) -> RunOutput:
     """Plan a feed's requests for the cities, fetch and land the responses, and publish the extract.
 
@@ -179,12 +180,13 @@ def collect_feed(
     lies under ``<root>/plans/<feed>``, the responses under
     ``<root>/responses/<feed>/run_id=<run>``.  A restart with the same run id
     goes on after the last finished step, so landed responses are never
-    fetched again.
+    fetched again.  Request ids lie above all landed ones, those of a table of
+    ``earlier`` responses included.
     """
     root = root.rstrip("/")
     landed = f"{root}/responses/{feed}/run_id={run_id}"
     if not published.data_path(spark, landed):
-        first_id = next_request_id(spark, f"{root}/responses")
+        first_id = next_request_id(spark, f"{root}/responses", earlier)
         planned, _ = plan_requests(spark, requests, catalog, f"{root}/plans/{feed}", run_id, base_url, first_id)
         published.publish_parquet(spark, fetch(planned.where(F.col("feed") == feed)), landed)
     return run_extract(spark, published.read_parquet(spark, landed), feed, root, run_id)

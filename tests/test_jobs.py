@@ -61,14 +61,15 @@ def test_collection_goes_from_cities_to_extract(spark):
     record = json.dumps(GOLDEN_OBSERVATION | {"name": ""})
     req = spark.createDataFrame([(0, "a"), (1, "nowhere"), (2, None)], "position long, city_key string")
     cat = spark.createDataFrame([("a", 7)], "city_key string, city_id long")
-    root, last = session.new_work_dir(spark, "test-collection"), -1
+    root, last = session.new_work_dir(spark, "test-collection"), 40
+    earlier = spark.createDataFrame([(last,)], "request_id long")
 
     def fetch(planned):
         return planned.select("*", F.current_timestamp().alias("fetched_at"), F.lit(200).alias("status"),
                               F.lit(f'{{"list":[{record}]}}').alias("body"), F.lit(None).cast("string").alias("error"))
 
     for run in ("20251201T000000000", "20251202T000000000"):
-        out = jobs.collect_feed(spark, req, cat, "current_weather", root, run, fetch)
+        out = jobs.collect_feed(spark, req, cat, "current_weather", root, run, fetch, earlier=earlier)
         assert [r.city_name for r in jobs.read_extract(spark, out).collect()] == [""]
         ids = [r.request_id for r in published.read_parquet(spark, f"{root}/responses/current_weather/run_id={run}").collect()]
         assert len(ids) == 1 and ids[0] > last
