@@ -8,6 +8,8 @@ record rejects, so the bodies are parsed a single time.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from skyfold.functions import json as J
 from skyfold.schemas import FORECAST_NAMES, OBSERVATION_NAMES
 
 KEPT = "kept"
+#: Record keys whose absence leaves a usable observation.
+EASED_KEYS = ("coord", "visibility", "wind", "clouds")
 _COLUMN_CACHE: dict = {}
 
 
@@ -97,6 +101,28 @@ def checked_observations(responses: DataFrame) -> DataFrame:
     )
 
 
+def eased_observations(responses: DataFrame, optional: Iterable[str]) -> DataFrame:
+    """Records that are valid only because they may lack some keys: request_id, pos and typed columns.
+
+    ``optional`` names keys of the record ('coord', 'visibility', 'wind', 'clouds').  A key
+    that is there must hold what it always had to, so null or an empty object
+    still fails.  Columns of a missing key are null.
+    """
+    optional = sorted(set(optional))
+    unknown = set(optional) - set(EASED_KEYS)
+    if unknown:
+        raise ValueError(f"only {', '.join(EASED_KEYS)} can be optional, not {', '.join(sorted(unknown))}")
+    tops = sorted({r.path for r in OBSERVATION_RULES})
+    recs = ingest.observation_records(responses, lambda r: [J.get(r, t).alias(f"f_{t}") for t in tops])
+    paths, conversion, cols = _feed_columns(ingest.OBSERVATION_FEED)
+    missing = F.array_compact(F.array(*[F.when(F.col(f"f_{k}").isNull(), F.lit(k)) for k in optional], F.lit(None).cast("string")))
+    checked = recs.select("request_id", "pos", missing.alias("missing"), paths.alias("paths"), conversion.alias("conversion"), *cols)
+    # A reason starts with the path that it is about.
+    other = F.filter("conversion", lambda reason: ~F.array_contains("missing", F.regexp_extract(reason, "^[a-z_]+", 0)))
+    eased = (F.size("missing") > 0) & (F.size(F.array_except("paths", "missing")) == 0) & (F.size(other) == 0)
+    return checked.where(eased).select("request_id", "pos", *OBSERVATION_NAMES)
+
+
 def _record_city(v):
     """Numeric value of a record's id (264371.0 gives 264371), else null."""
     d = F.try_variant_get(v, "$", "decimal(38,9)")

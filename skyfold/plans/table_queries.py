@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyfold.operators import acquire, climate, extract, forecasts, ingest, offsets, profile, quality, reports, series
+from skyfold.operators import acquire, climate, extract, forecasts, ingest, offsets, profile, quality, reports, restatements, series
 from skyfold.operators.reports import AsOf
 from skyfold.sources.tables import read_table
 
@@ -369,3 +369,8 @@ def offset_change_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def record_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every field that the provider sends, by path and JSON type."""
     return profile.record_field_profile(read_table(spark, tables_dir, "responses"))
+
+
+def report_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose reported average temperature later runs added rows to."""
+    return restatements.report_restatements(read_table(spark, tables_dir, "observation_facts"))

@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.operators import reports
+from skyfold.operators import renames, reports
 from skyfold.operators.reports import AsOf
 from skyfold.plans import catalog, storage
 
@@ -153,6 +153,25 @@ def withdraw_runs(spark: SparkSession, database: str, first_run: str, last_run:
     return changes
 
 
+def unite_renamed_cities(spark: SparkSession, database: str, as_of: AsOf = None) -> DataFrame:
+    """Carry the facts of renamed cities over to their newest key and mend the reports.
+
+    Returns the united days (see ``renames.united_days``).  Only days that hold an old
+    key are rewritten; doing it again finds no renamed city with an old key.
+    """
+    seen, expected = (spark.table(f"{database}.{name}") for name in FACTS)
+    keys, _ = storage.land(spark, renames.newest_keys(seen, expected), "newest-keys")
+    united, _ = storage.land(spark, renames.united_days(seen, expected, keys, as_of), "united")
+    days = {name: _days(renames.with_old_key(spark.table(f"{database}.{name}"), keys)) for name in FACTS}
+    _note(spark, f"{database}.average_daily_temperature", days[FACTS[0]] | days[FACTS[1]])
+    for name in FACTS:
+        table = f"{database}.{name}"
+        replace_days(spark, table, renames.with_newest_key(_of_days(spark.table(table), days[name]), keys), days[name])
+    _refresh(spark, database, as_of)
+    swap_snapshot(spark, f"{database}.latest_weather", reports.latest_weather(spark.table(f"{database}.current_weather")))
+    return united
+
+
 def table_contents(spark: SparkSession, database: str) -> DataFrame:
     """Rows of each of the five tables per city and day."""
     midnight = F.date_trunc("day", "date_time").cast("timestamp_ntz")
