@@ -184,6 +184,15 @@ def test_leaks_with_a_quarter_of_the_words_changed(spark):
     assert len({(r.doc_id, r.item_id) for r in got.collect()} & {(k, k) for k, _ in items}) >= 36
 
 
+def test_leak_dimensions_come_from_every_document(spark):
+    texts = [f"{prose(k, 3)} only{k}" for k in range(3500)] + [None, prose(1, 90)]
+    got = decontaminate.word_sums(table(spark, texts).selectExpr("doc_id", "cast(text AS binary) AS text").repartition(5))
+    whole = decontaminate.WordSums.empty()
+    for k, text in enumerate(texts):
+        whole.add(np.array([k]), *decontaminate._words(pa.array([(text or "").encode()], pa.binary())))
+    assert got.texts == len(texts) and (got.times == whole.times).all() and (got.sketch == whole.sketch).all()
+
+
 def test_edit_distance():
     def plain(a, b):
         row = list(range(len(b) + 1))
