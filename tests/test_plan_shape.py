@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from skyfold.operators import ingest
+from skyfold.sources.tables import read_table
 from skyfold.plans import table_queries as tq
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -44,3 +46,9 @@ def test_daily_temperature_join_reuses_aggregate_partitioning(spark, tables_dir)
 def test_latest_row_is_a_partial_aggregate(spark, tables_dir, name):
     plan = _plan(getattr(tq, name)(spark, tables_dir))
     assert "partial_max_by" in plan and "Window" not in plan
+
+
+def test_forecast_records_are_built_once(spark, odd_dir):
+    """The city's entries are read once a response, a slot's once, also under a filter on the record."""
+    records = ingest.unnest_forecasts(read_table(spark, odd_dir, "responses")).where("record IS NOT NULL")
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("map_zip_with(") == 2
