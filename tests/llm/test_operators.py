@@ -5,6 +5,7 @@ import json
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -228,6 +229,48 @@ def test_lines_with_a_changed_word_are_repeats(spark):
     assert not any(got[60 + k] for k in range(60) if not near[k])
 
 
+def test_distance_bounds_hold():
+    r = random.Random(3)
+    for k in range(300):
+        a = prose(k, r.randrange(1, 40))
+        words = a.split()
+        for _ in range(r.randrange(6)):
+            words[r.randrange(len(words))] = r.choice(["", "x", "house", words[0], "ab" * 9])
+        b = " ".join(words) if k % 10 else prose(k + 1, 20)
+        true, most = line_dedup.edit_distance(a, b), max(len(a), len(b)) // 10
+        least, highest = line_dedup.distance_bounds(a, b, most)
+        assert least <= true <= highest
+
+
+def test_shared_keys_are_found_over_many_batches(monkeypatch):
+    monkeypatch.setattr(line_dedup, "HELD", 50)
+    r, batches, lines = random.Random(6), [], {}
+    for _ in range(40):
+        line = np.array(r.sample(range(-500, 500), 5), np.int64)
+        # Small numbers, so that lines share keys; one key is in every line.
+        bands = np.array([[0] + [r.randrange(2000) for _ in range(line_dedup.BANDS - 1)] for _ in line], np.uint64)
+        for own, codes in zip(line.tolist(), bands.tolist()):
+            for band, code in enumerate(codes):
+                lines.setdefault(band << 32 | code, set()).add(own)
+        _, keys, packed = line_dedup._packed(line, bands, 3)
+        places = [pa.nulls(len(keys), t) for t in (pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64())]
+        names = ["task", "doc_id", "line_no", "line", "size", "low", "high", "keys", "lines"]
+        batches.append(pa.RecordBatch.from_arrays([*places, pa.array(keys), pa.array(packed)], names=names))
+    got = {(x["key"], x["line"]) for batch in line_dedup._compared(iter(batches)) for x in batch.to_pylist()}
+    assert got == {(key, line) for key, own in lines.items() if len(own) > 1 for line in own}
+
+
+def test_comparing_lines_writes_less_than_the_texts(spark):
+    folder = Path(session.shared_dir(spark).removeprefix("file:")) / "skyfold"
+    before = set(folder.glob("lines-*"))
+    r = random.Random(2)
+    letters = "abcdefghijklmnopqrstuvwxyz    "  # made-up lines that have nothing in common
+    texts = ["\n".join("".join(r.choices(letters, k=120)) for _ in range(50)) for _ in range(200)]
+    line_dedup.dedup_lines(table(spark, texts))
+    written = sum(f.stat().st_size for new in set(folder.glob("lines-*")) - before for f in new.rglob("*.parquet") if f.is_file())
+    assert 0 < written < sum(map(len, texts))
+
+
 def test_near_equal_lines_are_kept_once(spark):
     line = prose(1, 60)
     texts = ODD + [f"Start\n{line}\nend", f"{line.upper()}!\nown line of this very text", f"{line[:-1]}x", "Start\nend"]
