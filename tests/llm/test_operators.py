@@ -344,3 +344,22 @@ def test_token_files_round_trip(spark):
     ids, mask = first.sequence(0)
     assert len(ids) == len(mask) == 64 and ids.base is not None
     assert json.loads(own.to_str())["model"]["vocab"]
+
+
+def test_encoder_keeps_the_words_it_meets_again(monkeypatch):
+    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+
+    own = Tokenizer(models.BPE(vocab={c: i for i, c in enumerate("abcdefghijklmnopqrstuvwxyz.,")}, merges=[]))
+    own.normalizer, own.pre_tokenizer = normalizers.Lowercase(), pre_tokenizers.Whitespace()
+    monkeypatch.setattr(token_files, "CACHE", 300)
+    monkeypatch.setattr(token_files, "PORTION", 1)
+    encoder, learned = token_files.WordEncoder(own.to_str()), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (learned.extend(words), learn(words)))
+    r = random.Random(8)
+    # Made-up words: each text has forty of its own beside the common ones.
+    texts = ["The common words, again. " + " ".join("".join(r.choices("abcdefgh", k=12)) for _ in range(40)) for _ in range(50)]
+    for text in texts:
+        assert [ids.tolist() for ids in encoder.encode([text.encode()])] == [own.encode(text).ids]
+        assert len(encoder.known) == len(encoder.again) == len(encoder.ends) - 1 <= 300
+    assert learned.count(b"common") == 1 and len(learned) == 4 + 50 * 40
